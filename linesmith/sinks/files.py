@@ -36,7 +36,7 @@ def normalize_codec(codec: str | None) -> str:
 
 def write_parquet(df: DataFrame, path: str, codec: str | None = "none", *,
                   partition_by: list[str] | None = None, row_group_bytes: int | None = None,
-                  mode: str = "overwrite") -> None:
+                  mode: str = "errorifexists") -> None:
     writer = df.write.mode(mode).option("compression", normalize_codec(codec))
     if row_group_bytes:
         writer = writer.option("parquet.block.size", str(int(row_group_bytes)))
@@ -46,7 +46,7 @@ def write_parquet(df: DataFrame, path: str, codec: str | None = "none", *,
 
 
 def write_text_lines(df: DataFrame, line_col: str, path: str, *,
-                     partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+                     partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """One text line per row; partition columns become ``name=value`` folders."""
     cols = [F.col(line_col).alias("value"), *(partition_by or [])]
     writer = df.select(*cols).write.mode(mode)
@@ -71,7 +71,7 @@ def csv_text_columns(df: DataFrame) -> DataFrame:
     return df.select(*[_as_text(f).alias(f.name) for f in df.schema.fields])
 
 
-def write_exact_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_exact_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     csv_text_columns(df).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
