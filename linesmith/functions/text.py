@@ -7,15 +7,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing characters U+0000..U+0020 (space and all ASCII control
-# characters, tab included).  \A and \z anchor at the true ends of the text;
-# Java's $ would also match before a final line terminator.
-_CONTROL_EDGES = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters U+0000..U+0020: space and all ASCII control characters, tab,
+# carriage return and line feed included.
+_CONTROL_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def trim_control(col: Column | str) -> Column:
     """Remove leading and trailing characters up to U+0020 (tabs, CR, spaces...)."""
-    return F.regexp_replace(_c(col), _CONTROL_EDGES, "")
+    return F.trim(_c(col), F.lit(_CONTROL_CHARS))
 
 
 def trim_spaces(col: Column | str) -> Column:
@@ -25,7 +24,9 @@ def trim_spaces(col: Column | str) -> Column:
 
 def strip_trailing(col: Column | str, delimiter: str) -> Column:
     """Drop every trailing occurrence of a one-character delimiter."""
-    return F.regexp_replace(_c(col), re.escape(delimiter) + r"+\z", "")
+    if len(delimiter) != 1:
+        raise ValueError("delimiter must be one character")
+    return F.rtrim(_c(col), F.lit(delimiter))
 
 
 def split_fields(col: Column | str, delimiter: str) -> Column:
