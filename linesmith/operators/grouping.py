@@ -67,20 +67,22 @@ def positions_within_groups(df: DataFrame, groups: list[str], order_col: str,
     """1-based position of every row within its group, by ``order_col`` then ``tie_cols``.
 
     A plain window over the group would sort a whole group in one task.  Here
-    the position is split in two: the number of rows of the group with a
-    smaller ``order_col`` (a running sum over per-value counts, a small
-    table) plus the row's rank among rows sharing its ``order_col`` value
-    (a window over the finer (group, value) partitions).  ``tie_cols`` must
-    make the order total.
+    the position is split in two: the row's rank among rows sharing its
+    (group, ``order_col``) value -- a window over those finer partitions --
+    plus the number of rows of the group with a smaller ``order_col``, a
+    running sum over the per-value counts (one row per distinct value, a
+    small table).  The counts are taken from the ranked rows, which are
+    already partitioned by (group, value), so the input is shuffled once and
+    the shuffle output is reused.  ``tie_cols`` must make the order total.
     """
-    counts = df.groupBy(*groups, order_col).agg(F.count(F.lit(1)).alias("_n"))
+    keys = [*groups, order_col]
+    within = Window.partitionBy(*keys).orderBy(*tie_cols)
+    ranked = df.withColumn("_within", F.row_number().over(within))
+    counts = ranked.groupBy(*keys).agg(F.max("_within").alias("_n"))
     before = Window.partitionBy(*groups).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*groups, order_col,
+    renamed = [f"_key{i}" for i in range(len(keys))]
+    offsets = counts.select(*[F.col(c).alias(r) for c, r in zip(keys, renamed)],
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(*groups, order_col).orderBy(*tie_cols)
-    ranked = df.withColumn("_within", F.row_number().over(within))
-    keys = [*groups, order_col]
-    cond = reduce(lambda a, b: a & b, [ranked[c].eqNullSafe(offsets[c]) for c in keys])
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(keys, renamed)])
     joined = ranked.join(offsets, cond, "inner")
-    return joined.select(*[ranked[c] for c in df.columns],
-                         (offsets["_before"] + ranked["_within"]).cast("bigint").alias(position_col))
+    return joined.select(*df.columns, (F.col("_before") + F.col("_within")).cast("bigint").alias(position_col))

@@ -266,11 +266,17 @@ def price_range_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_price_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(symbol, day) keys delivered more than once, with distinct closes and files.
+
+    The copies of one key are few, so small per-key sets of closes and files
+    are combined map-side and the rows are shuffled once.
+    """
+    close = F.when(F.col("close") == 0, F.lit(0.0)).otherwise(F.col("close"))  # -0.0 equals 0.0
     return (price_rows(spark, base_dir)
             .groupBy(trim_control("symbol").alias("symbol"), "trade_date")
             .agg(F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct("close").alias("closes"),
-                 F.count_distinct("file_name").alias("files"))
+                 F.size(F.collect_set(close)).cast("bigint").alias("closes"),
+                 F.size(F.collect_set("file_name")).cast("bigint").alias("files"))
             .where(F.col("copies") >= 2))
 
 
