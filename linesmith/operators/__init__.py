@@ -13,7 +13,7 @@ from linesmith.operators.grouping import (
     tagged_union,
     top_k_per_group,
 )
-from linesmith.operators.layout import age_band, cluster_by_key, route_by_value
+from linesmith.operators.layout import age_band, cluster_by_key, route_by_value, secondary_sort
 
 __all__ = [
     "age_band",
@@ -21,6 +21,7 @@ __all__ = [
     "first_per_group",
     "positions_within_groups",
     "route_by_value",
+    "secondary_sort",
     "sorted_list_per_group",
     "tagged_union",
     "top_k_per_group",

@@ -30,3 +30,12 @@ def cluster_by_key(df: DataFrame, keys: list[str], num_partitions: int) -> DataF
     are in ascending key order (nulls first) within and across partitions.
     """
     return df.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys)
+
+
+def secondary_sort(df: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """Rows of each key together in one partition, ordered within the key by ``order``.
+
+    One shuffle on the keys; the sort within partitions spills to disk, so a
+    key with very many rows needs no more memory than any other.
+    """
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order)

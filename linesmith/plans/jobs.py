@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.operators import route_by_value
+from linesmith.operators import route_by_value, secondary_sort
 from linesmith.plans import records, scores, stocks, weather
 from linesmith.plans.inputs import classified
 from linesmith.sinks import write_parquet, write_text_lines
@@ -147,7 +147,7 @@ def monthly_positions_job(spark: SparkSession, base_dir: str, out_root: str) ->
     """Observation positions written grouped by month and ordered by position."""
     v = new_version(out_root)
     positions = weather.monthly_temperature_positions(spark, base_dir)
-    laid_out = positions.repartition("year_month").sortWithinPartitions("year_month", "position")
+    laid_out = secondary_sort(positions, ["year_month"], ["position"])
     write_parquet(laid_out, f"{v}/positions", "snappy")
     mark_done(spark, v)
     return v

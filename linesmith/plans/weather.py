@@ -52,8 +52,7 @@ def monthly_min_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_min_temperature_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """'yyyyMM<TAB>temperature' text lines of the monthly minimum."""
     m = monthly_min_temperature(spark, base_dir)
-    return m.select("year_month", F.concat_ws("\t", "year_month", F.col("temperature").cast("string"))
-                    .alias("line"))
+    return m.select(F.concat_ws("\t", "year_month", F.col("temperature").cast("string")).alias("line"))
 
 
 def monthly_temperature_stats(spark: SparkSession, base_dir: str) -> DataFrame:

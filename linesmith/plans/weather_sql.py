@@ -29,6 +29,10 @@ REJECTED_STATION_LINES_SQL = rejected_sql(STATION_LINES_CLASSIFIED_SQL)
 MONTHLY_MIN_TEMPERATURE_SQL = f"""
 SELECT year_month, min(temperature) AS temperature FROM ({_COUNTED}) GROUP BY year_month"""
 
+MONTHLY_MIN_TEMPERATURE_LINES_SQL = f"""
+SELECT year_month || chr(9) || CAST(temperature AS VARCHAR) AS line
+FROM ({MONTHLY_MIN_TEMPERATURE_SQL})"""
+
 MONTHLY_TEMPERATURE_STATS_SQL = f"""
 SELECT year_month, count(*) AS readings, min(temperature) AS min_t, max(temperature) AS max_t,
        avg(temperature) AS mean_t

@@ -79,3 +79,24 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
     """Quarantine rows: the raw line unchanged and the reason it was refused."""
     return (classified.where(F.col("outcome") == REJECTED)
             .select("line_id", "file_name", "line_no", "line", "reason"))
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files as a line table, for inputs delivered as plain files.
+
+    One row per line (line terminators removed, including CRLF).  file_name
+    is the file's name and arrived_at its modification time.  line_no
+    increases with the position in the file but is not contiguous: it is
+    the split's start offset followed by the line's index within the split,
+    so sorting by (file_name, line_no) gives input order without ranking a
+    whole file in one task.  line_id is unique within one read.
+    """
+    meta = F.col("_metadata")
+    within_split = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        meta["file_name"].alias("file_name"),
+        (meta["file_block_start"] * F.lit(1 << 20) + within_split).alias("line_no"),
+        meta["file_modification_time"].alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
