@@ -29,6 +29,10 @@ def is_plain_decimal(text: Column) -> Column:
     return text.rlike(DECIMAL_PATTERN)
 
 
+# Characters a plain decimal may contain.
+_DECIMAL_CHARS = "0123456789.+-"
+
+
 def int_or_null(text: Column) -> Column:
     """32-bit integer of a space-trimmed field, null when malformed or out of range."""
     t = trim_spaces(text)
@@ -42,9 +46,16 @@ def long_or_null(text: Column) -> Column:
 
 
 def decimal_or_null(text: Column) -> Column:
-    """Double of a space-trimmed plain decimal field, null when malformed."""
+    """Double of a space-trimmed plain decimal field, null when malformed.
+
+    Only digits, '.', '+' and '-' may appear (no exponent, NaN, Infinity or
+    type suffix); the cast then rejects any malformed arrangement of them
+    ('12.5.1', '+-1', '-', '').  Same result as matching DECIMAL_PATTERN,
+    without a regular expression per field.
+    """
     t = trim_spaces(text)
-    return F.when(is_plain_decimal(t), t.try_cast("double"))
+    only_decimal_chars = F.translate(t, _DECIMAL_CHARS, "") == ""
+    return F.when(only_decimal_chars, t.try_cast("double"))
 
 
 def ymd_date_or_null(text: Column) -> Column:

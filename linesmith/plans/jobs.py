@@ -8,7 +8,7 @@ table, not the lineage, is what later steps and recomputations depend on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linesmith.operators import route_by_value, secondary_sort
@@ -63,12 +63,25 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/outcome={REJECTED}").select(*QUARANTINE_COLUMNS)
 
 
-def ingest_job(spark: SparkSession, base_dir: str, table: str, out_root: str) -> str:
-    """Parse one raw line table into ``<version>/<table>`` (typed rows and quarantine)."""
+def ingest_job(spark: SparkSession, base_dir: str, table: str, out_root: str) -> tuple[str, dict]:
+    """Parse one raw line table into ``<version>/<table>`` (typed rows and quarantine).
+
+    Returns the version folder and the line counts (lines, header_lines,
+    valid_lines, rejected_lines), observed while the output is written
+    rather than by another pass over the input.
+    """
     version = new_version(out_root)
-    write_classified(classified(spark, base_dir, table), TYPED_COLUMNS[table], f"{version}/{table}")
+    outcome = F.col("outcome")
+    counts = Observation(f"{table}_counts")
+    observed = classified(spark, base_dir, table).observe(
+        counts,
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(outcome == HEADER).alias("header_lines"),
+        F.count_if(outcome == VALID).alias("valid_lines"),
+        F.count_if(outcome == REJECTED).alias("rejected_lines"))
+    write_classified(observed, TYPED_COLUMNS[table], f"{version}/{table}")
     mark_done(spark, version)
-    return version
+    return version, counts.get
 
 
 # ---- stock report --------------------------------------------------------------

@@ -84,3 +84,28 @@ def test_double_text_is_shortest_round_trip(spark):
     # still reads back to its value.
     assert len(mismatches) <= 2, mismatches
     assert all(float(g) == v for v, g in zip(values, got))
+
+
+def test_decimal_check_agrees_with_pattern(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from linesmith.functions.parse import DECIMAL_PATTERN
+    import re
+
+    alphabet = st.sampled_from(list("0123456789.+-eE nN"))
+    samples = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.text(alphabet, max_size=8))
+    def collect(s):
+        samples.append(s)
+
+    collect()
+    samples += ["1.", ".5", "+.5", "-0", "1e5", "..", "+", "5-", "0.0.", "007", " 1 "]
+    got = _col_values(spark, samples, decimal_or_null)
+    pattern = re.compile(DECIMAL_PATTERN.replace(r"\A", "^").replace(r"\z", "$"))
+    for text, value in zip(samples, got):
+        stripped = text.strip(" ")
+        expected = float(stripped) if pattern.match(stripped) and "\n" not in stripped else None
+        assert value == expected, (text, value, expected)

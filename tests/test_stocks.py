@@ -116,3 +116,10 @@ def test_upsert_matches_one_pass(spark, out_dir):
     rows = stocks.upsert_daily_prices(spark, base)
     assert rows.count() == rows.select("symbol", "trade_date").distinct().count() == 4
     assert rows.where(F.col("symbol") == "AAA").count() == 3
+
+
+def test_ingest_job_counts_lines_while_writing(spark, out_dir):
+    base = _base(spark, out_dir + "/in")
+    version, counts = jobs.ingest_job(spark, base, "price_lines", out_dir + "/out")
+    assert counts == {"lines": 9, "header_lines": 2, "valid_lines": 4, "rejected_lines": 3}
+    assert jobs.read_typed(spark, f"{version}/price_lines", ["line_id"]).count() == 4
