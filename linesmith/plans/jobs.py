@@ -63,12 +63,19 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/outcome={REJECTED}").select(*QUARANTINE_COLUMNS)
 
 
-def ingest_job(spark: SparkSession, base_dir: str, table: str, out_root: str) -> tuple[str, dict]:
+class RejectedLinesError(ValueError):
+    """Raised by a strict ingest when some lines could not be parsed."""
+
+
+def ingest_job(spark: SparkSession, base_dir: str, table: str, out_root: str,
+               strict: bool = False) -> tuple[str, dict]:
     """Parse one raw line table into ``<version>/<table>`` (typed rows and quarantine).
 
     Returns the version folder and the line counts (lines, header_lines,
     valid_lines, rejected_lines), observed while the output is written
-    rather than by another pass over the input.
+    rather than by another pass over the input.  With ``strict`` a run that
+    rejected any line raises instead, and its version is never marked
+    finished, so readers keep seeing the previous one.
     """
     version = new_version(out_root)
     outcome = F.col("outcome")
@@ -80,8 +87,11 @@ def ingest_job(spark: SparkSession, base_dir: str, table: str, out_root: str) ->
         F.count_if(outcome == VALID).alias("valid_lines"),
         F.count_if(outcome == REJECTED).alias("rejected_lines"))
     write_classified(observed, TYPED_COLUMNS[table], f"{version}/{table}")
+    result = counts.get
+    if strict and result["rejected_lines"]:
+        raise RejectedLinesError(f"{result['rejected_lines']} {table} lines rejected; see {version}/{table}")
     mark_done(spark, version)
-    return version, counts.get
+    return version, result
 
 
 # ---- stock report --------------------------------------------------------------

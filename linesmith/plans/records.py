@@ -19,13 +19,19 @@ DEFAULT_CLUSTER_FILES = 8
 DEFAULT_ROW_GROUP_BYTES = 1 << 20
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, recursive: bool = False,
+                 merge_schema: bool = False) -> DataFrame:
     """All rows of a Parquet dataset with the schema stored in its files.
 
     Marker files (names starting with '_' or '.') are skipped; an unreadable
-    data file fails the job rather than yielding fewer rows.
+    data file fails the job rather than yielding fewer rows.  ``recursive``
+    reads files in nested folders (without partition discovery) and
+    ``merge_schema`` unions the schemas of all files instead of taking one.
     """
-    return spark.read.option("ignoreCorruptFiles", "false").parquet(path)
+    return (spark.read.option("ignoreCorruptFiles", "false")
+            .option("recursiveFileLookup", str(recursive).lower())
+            .option("mergeSchema", str(merge_schema).lower())
+            .parquet(path))
 
 
 def scan_keyed_records(spark: SparkSession, base_dir: str) -> DataFrame:

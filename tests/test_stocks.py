@@ -123,3 +123,13 @@ def test_ingest_job_counts_lines_while_writing(spark, out_dir):
     version, counts = jobs.ingest_job(spark, base, "price_lines", out_dir + "/out")
     assert counts == {"lines": 9, "header_lines": 2, "valid_lines": 4, "rejected_lines": 3}
     assert jobs.read_typed(spark, f"{version}/price_lines", ["line_id"]).count() == 4
+
+
+def test_strict_ingest_refuses_to_publish_rejects(spark, out_dir):
+    import pytest
+    base = _base(spark, out_dir + "/in")
+    root = out_dir + "/strict"
+    with pytest.raises(jobs.RejectedLinesError):
+        jobs.ingest_job(spark, base, "price_lines", root, strict=True)
+    with pytest.raises(FileNotFoundError):
+        latest_version(spark, root)
