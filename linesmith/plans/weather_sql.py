@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from linesmith.plans.sql_fragments import SQL_INT, classified_sql, int_sql, rejected_sql, valid_sql
+from linesmith.plans.sql_fragments import SQL_INT, classified_sql, int_sql, rejected_sql
 
 _TEMP = f"trim(substr(line, 88, 5), ' ')"
 

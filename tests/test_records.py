@@ -86,3 +86,14 @@ def test_dedupe_and_key_counts(spark, base):
               for r in records.keyed_records_key_counts(spark, base).collect()}
     assert counts[("K", 2)] == (3, 2)
     assert counts[(None, 2)] == (1, 1) and counts[("null", 10)] == (1, 1)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_csv_export_round_trips_every_stored_record(spark, scale):
+    from linesmith.sinks import csv_text_columns
+    from tests.compare import data_dir, spark_rows
+
+    base = data_dir(scale)
+    exported = records.parquet_to_csv(spark, base)
+    expected = csv_text_columns(records.scan_keyed_records(spark, base))
+    assert spark_rows(exported) == spark_rows(expected)
