@@ -34,40 +34,58 @@ def read_line_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame
     return read_lines(spark, table_path(base_dir, table))
 
 
-def classify(lines: DataFrame, *, prepare: dict[str, Column] | list[dict[str, Column]],
-             header: Column | None,
-             checks: list[tuple[str, Column]], values: dict[str, Column]) -> DataFrame:
-    """Label each line header, valid or rejected and attach its typed values.
-
-    Evaluated in stages so that each expression is computed once per line:
-    ``prepare`` columns (e.g. the split fields) from the raw line, in one or
-    more successive stages, then the
-    header test and ``values`` from those, then the reason, the first of the
-    (reason, failed) ``checks`` that holds, tested in order.  Checks and
-    values refer to earlier stages by column name.  Typed values are kept
-    only on valid lines.
+class LineClassifier:
+    """Labels each line header, valid or rejected and attaches its typed values.
+
+    ``build`` returns the parser definition: ``prepare`` columns (e.g. the
+    split fields) computed from the raw line in one or more successive
+    stages, a ``header`` test, ``values`` (the typed columns) and ``checks``,
+    (reason, failed) pairs whose first failure becomes the line's reason.
+    Checks and values refer to earlier stages by column name.  Typed values
+    are kept only on valid lines.
+
+    The projections are evaluated in stages so each expression is computed
+    once per line, and the parsed values leave through a one-row generator,
+    so filters on them (such as "valid lines only") stay above it instead of
+    being pushed down with every parsing expression copied into the filter.
+    The columns are built once per Spark context and reused by every call.
     """
-    base = [*PROVENANCE, "line"]
-    staged, carried = lines, []
-    for stage in ([prepare] if isinstance(prepare, dict) else prepare):
-        staged = staged.select(*base, *carried, *[c.alias(n) for n, c in stage.items()])
-        carried = [*carried, *stage]
-    is_header = header if header is not None else F.lit(False)
-    # The parsed values leave through a one-row generator.  Filters on them
-    # (such as "valid lines only") then stay above it instead of being pushed
-    # down with every parsing expression copied into the filter condition.
-    parsed = F.struct(is_header.alias("_header"), *[c.alias(n) for n, c in values.items()])
-    staged = staged.select(*base, F.inline(F.array(parsed)))
-    reason = F.lit(None).cast("string")
-    for name, failed in reversed(checks):
-        reason = F.when(failed, F.lit(name)).otherwise(reason)
-    staged = staged.select(*base, "_header", *values,
-                           F.when(~F.col("_header"), reason).alias("reason"))
-    outcome = (F.when(F.col("_header"), F.lit(HEADER))
-               .when(F.col("reason").isNotNull(), F.lit(REJECTED))
-               .otherwise(F.lit(VALID)))
-    typed = [F.when(F.col("reason").isNull() & ~F.col("_header"), F.col(n)).alias(n) for n in values]
-    return staged.select(*base, outcome.alias("outcome"), "reason", *typed)
+
+    def __init__(self, build):
+        self._build = build
+        self._compiled = {}
+
+    def __call__(self, lines: DataFrame) -> DataFrame:
+        key = id(lines.sparkSession.sparkContext)
+        stages = self._compiled.get(key)
+        if stages is None:
+            stages = self._compiled[key] = self._compile(**self._build())
+        for projection in stages:
+            lines = lines.select(*projection)
+        return lines
+
+    @staticmethod
+    def _compile(prepare, header, checks, values):
+        base = [F.col(c) for c in [*PROVENANCE, "line"]]
+        stages, carried = [], []
+        for stage in ([prepare] if isinstance(prepare, dict) else prepare):
+            stages.append([*base, *[F.col(c) for c in carried], *[c.alias(n) for n, c in stage.items()]])
+            carried = [*carried, *stage]
+        is_header = header if header is not None else F.lit(False)
+        parsed = F.struct(is_header.alias("_header"), *[c.alias(n) for n, c in values.items()])
+        stages.append([*base, F.inline(F.array(parsed))])
+        reason = F.lit(None).cast("string")
+        for name, failed in reversed(checks):
+            reason = F.when(failed, F.lit(name)).otherwise(reason)
+        stages.append([*base, F.col("_header"), *[F.col(n) for n in values],
+                       F.when(~F.col("_header"), reason).alias("reason")])
+        outcome = (F.when(F.col("_header"), F.lit(HEADER))
+                   .when(F.col("reason").isNotNull(), F.lit(REJECTED))
+                   .otherwise(F.lit(VALID)))
+        keep = F.col("reason").isNull() & ~F.col("_header")
+        stages.append([*base, outcome.alias("outcome"), F.col("reason"),
+                       *[F.when(keep, F.col(n)).alias(n) for n in values]])
+        return stages
 
 
 def valid_rows(classified: DataFrame, columns: list[str]) -> DataFrame:

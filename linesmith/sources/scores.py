@@ -6,20 +6,18 @@ splitting.  Fields after the fourth are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.functions import field, int_or_null, split_fields
-from linesmith.sources.lines import classify
+from linesmith.sources.lines import LineClassifier
 
 SCORE_FIELDS = 4
 SCORE_COLUMNS = ["line_id", "file_name", "line_no", "name", "age", "gender", "score"]
 
 
-def classify_score_lines(lines: DataFrame) -> DataFrame:
+def _score_parser() -> dict:
     f = F.col("_f")
-    return classify(
-        lines,
+    return dict(
         prepare={"_f": split_fields(F.regexp_replace(F.col("line"), r"\r\z", ""), "\t")},
         header=None,
         checks=[("field_count", F.col("_n") < SCORE_FIELDS),
@@ -28,3 +26,6 @@ def classify_score_lines(lines: DataFrame) -> DataFrame:
         values={"_n": F.size(f), "name": field(f, 0), "age": int_or_null(field(f, 1)),
                 "gender": field(f, 2), "score": int_or_null(field(f, 3))},
     )
+
+
+classify_score_lines = LineClassifier(_score_parser)

@@ -20,7 +20,7 @@ from linesmith.functions import (
     trim_control,
     ymd_date_or_null,
 )
-from linesmith.sources.lines import classify
+from linesmith.sources.lines import LineClassifier
 
 PRICE_FIELDS = 9
 DIVIDEND_FIELDS = 4
@@ -41,15 +41,13 @@ def _is_header(line):
     return trim_control(F.substring_index(line, ",", 1)) == HEADER_TOKEN
 
 
-def classify_price_lines(lines: DataFrame) -> DataFrame:
-    """Classify price lines: exchange, symbol, date, open, high, low, close, volume, adj_close."""
+def _price_parser() -> dict:
+    """Price lines: exchange, symbol, date, open, high, low, close, volume, adj_close."""
     f = F.col("_f")
-    numbers = ["open", "high", "low", "close", "volume", "adj_close"]
     any_bad_number = F.lit(False)
-    for name in numbers:
+    for name in ["open", "high", "low", "close", "volume", "adj_close"]:
         any_bad_number = any_bad_number | F.col(name).isNull()
-    return classify(
-        lines,
+    return dict(
         prepare={"_f": _comma_fields(F.col("line"))},
         header=_is_header(F.col("line")),
         checks=[("field_count", F.col("_n") != PRICE_FIELDS),
@@ -63,11 +61,10 @@ def classify_price_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_dividend_lines(lines: DataFrame) -> DataFrame:
-    """Classify dividend lines: exchange, symbol, date, dividend."""
+def _dividend_parser() -> dict:
+    """Dividend lines: exchange, symbol, date, dividend."""
     f = F.col("_f")
-    return classify(
-        lines,
+    return dict(
         prepare={"_f": _comma_fields(F.col("line"))},
         header=_is_header(F.col("line")),
         checks=[("field_count", F.col("_n") != DIVIDEND_FIELDS),
@@ -78,13 +75,24 @@ def classify_dividend_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_company_lines(lines: DataFrame, delimiter: str = "\t") -> DataFrame:
-    """Classify company-list lines: symbol (control characters trimmed) and name as written."""
+def _company_parser(delimiter: str) -> dict:
+    """Company-list lines: symbol (control characters trimmed) and name as written."""
     f = F.col("_f")
-    return classify(
-        lines,
+    return dict(
         prepare={"_f": split_fields(strip_trailing(F.col("line"), delimiter), delimiter)},
         header=None,
         checks=[("field_count", F.col("_n") != COMPANY_FIELDS)],
         values={"_n": F.size(f), "symbol": trim_control(field(f, 0)), "company_name": field(f, 1)},
     )
+
+
+classify_price_lines = LineClassifier(_price_parser)
+classify_dividend_lines = LineClassifier(_dividend_parser)
+_company_classifiers: dict[str, LineClassifier] = {}
+
+
+def classify_company_lines(lines: DataFrame, delimiter: str = "\t") -> DataFrame:
+    """Classify company-list lines: symbol (control characters trimmed) and name as written."""
+    if delimiter not in _company_classifiers:
+        _company_classifiers[delimiter] = LineClassifier(lambda: _company_parser(delimiter))
+    return _company_classifiers[delimiter](lines)

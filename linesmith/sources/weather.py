@@ -12,11 +12,11 @@ field is 'year'; 9999 marks a missing temperature there too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linesmith.functions import field, int_or_null, split_fields, strip_trailing, trim_spaces
-from linesmith.sources.lines import classify
+from linesmith.sources.lines import LineClassifier
 
 MISSING_TEMPERATURE = 9999
 MIN_STATION_LINE = 92
@@ -32,11 +32,10 @@ def _chars(line: Column, start: int, end: int) -> Column:
     return F.substring(line, start + 1, end - start)
 
 
-def classify_station_lines(lines: DataFrame) -> DataFrame:
+def _station_parser() -> dict:
     line = F.col("line")
     temp = F.col("_temp")
-    return classify(
-        lines,
+    return dict(
         prepare={"_temp": int_or_null(_chars(line, 87, 92)), "_len": F.length(line)},
         header=None,
         checks=[("too_short", F.col("_len") < MIN_STATION_LINE),
@@ -50,7 +49,7 @@ def classify_station_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_reading_lines(lines: DataFrame) -> DataFrame:
+def _reading_parser() -> dict:
     line = F.col("line")
     f = F.col("_f")
     names = ["year", "month", "day", "_temp"]
@@ -61,11 +60,14 @@ def classify_reading_lines(lines: DataFrame) -> DataFrame:
     temp = F.col("_temp")
     values = {"_n": F.size(f), "year": F.col("year"), "month": F.col("month"), "day": F.col("day"),
               "_temp": temp, "temperature": F.when(temp != MISSING_TEMPERATURE, temp)}
-    return classify(
-        lines,
+    return dict(
         prepare=[{"_f": split_fields(strip_trailing(line, ","), ",")}, parsed],
         header=trim_spaces(F.substring_index(line, ",", 1)) == READING_HEADER,
         checks=[("field_count", F.col("_n") != READING_FIELDS),
                 ("bad_number", any_bad)],
         values=values,
     )
+
+
+classify_station_lines = LineClassifier(_station_parser)
+classify_reading_lines = LineClassifier(_reading_parser)
