@@ -33,16 +33,26 @@ def is_plain_decimal(text: Column) -> Column:
 _DECIMAL_CHARS = "0123456789.+-"
 
 
+# Characters a base-10 integer may contain.
+_INT_CHARS = "0123456789+-"
+
+
+def _whole_number(text: Column, sql_type: str) -> Column:
+    # Only digits and signs may appear (no '.', exponent or padding inside);
+    # the cast rejects misplaced signs and values out of range.  Same result
+    # as matching INT_PATTERN, without a regular expression per field.
+    t = trim_spaces(text)
+    return F.when(F.translate(t, _INT_CHARS, "") == "", t.try_cast(sql_type))
+
+
 def int_or_null(text: Column) -> Column:
     """32-bit integer of a space-trimmed field, null when malformed or out of range."""
-    t = trim_spaces(text)
-    return F.when(is_plain_int(t), t.try_cast("int"))
+    return _whole_number(text, "int")
 
 
 def long_or_null(text: Column) -> Column:
     """64-bit integer of a space-trimmed field, null when malformed or out of range."""
-    t = trim_spaces(text)
-    return F.when(is_plain_int(t), t.try_cast("bigint"))
+    return _whole_number(text, "bigint")
 
 
 def decimal_or_null(text: Column) -> Column:

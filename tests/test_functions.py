@@ -109,3 +109,18 @@ def test_decimal_check_agrees_with_pattern(spark):
         stripped = text.strip(" ")
         expected = float(stripped) if pattern.match(stripped) and "\n" not in stripped else None
         assert value == expected, (text, value, expected)
+
+
+def test_integer_check_agrees_with_pattern(spark):
+    import re
+
+    from linesmith.functions.parse import INT_PATTERN
+
+    samples = ["0", "-0", "+7", "007", "+-1", "1-", "-", "+", "", " 12 ", "1 2", "12a", "1.0", "1e2",
+               "2147483647", "2147483648", "-2147483648", "-2147483649", "--5", "5+"]
+    got = _col_values(spark, samples, int_or_null)
+    pattern = re.compile(INT_PATTERN.replace(r"\A", "^").replace(r"\z", "$"))
+    for text, value in zip(samples, got):
+        s = text.strip(" ")
+        expected = int(s) if pattern.match(s) and -2**31 <= int(s) < 2**31 else None
+        assert value == expected, (text, value, expected)
