@@ -3,6 +3,7 @@ import pytest
 from linesmith.plans import jobs, scores
 from tests.lines import line_table, tables
 
+# Score lines made up for the test (names, ages and scores are invented).
 SCORES = ["Uma\t20\tfemale\t70", "Eve\t19\tfemale\t60", "Ian\t5\tmale\t-3", "Mia\t21\tfemale\t80",
           "Ada\t50\tfemale\t80", "Zoe\t30\tfemale\t80", "Leo\t50\tmale\t9", "Max\t51\tmale\t100",
           "Ned\t70\tmale\t99"]
@@ -37,6 +38,7 @@ def test_result_does_not_depend_on_splits(spark, out_dir):
 
 
 def test_dirty_score_lines_rejected_with_reasons(spark, out_dir):
+    # Deliberately malformed lines, made up for the test.
     base = tables(spark, out_dir, score_lines={"s.tsv": [
         "Ann\t20\tfemale\t100.5", "Bob\t1e2\tmale\t5", "Cy\t20\tmale\r", "", "Di\t 40 \t f \t 7\textra"]})
     rejected = {r.line: r.reason for r in scores.rejected_score_lines(spark, base).collect()}

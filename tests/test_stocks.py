@@ -6,6 +6,8 @@ from linesmith.plans import jobs, stocks
 from linesmith.sinks.versions import latest_version
 from tests.lines import tables
 
+# Price, dividend and company lines made up for the test, with deliberate junk
+# (headers mid-file, a bad date, a bad number, a short line, trailing commas).
 PRICES = [
     "exchange,symbol,date,open,high,low,close,volume,adj_close",
     "X,AAA,2020-01-02,10,12.5,9.5,11,100,11",

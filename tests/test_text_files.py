@@ -7,6 +7,7 @@ from linesmith.sources.lines import valid_rows
 def test_text_files_keep_order_and_feed_the_parsers(spark, tmp_path):
     folder = tmp_path / "scores"
     folder.mkdir()
+    # Score files made up for the test, one with CRLF line ends.
     (folder / "a.tsv").write_bytes(b"Ann\t20\tfemale\t70\r\nBob\t30\tmale\t80\r\n")
     (folder / "b.tsv").write_bytes(b"Cid\t30\tmale\t80\nDee\t19\tfemale\t70\n")
     lines = read_text_files(spark, str(folder))

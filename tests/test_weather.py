@@ -4,6 +4,8 @@ from linesmith.plans import jobs, weather
 from tests.lines import tables
 
 
+# Fixed-width weather lines and readings below are made up for the test,
+# including garbled temperatures and short lines.
 def station_line(month: str, temp: str, station: str = "0000123450000") -> str:
     """15 filler characters (station id at [4,15)), the month, 66 filler characters, temperature."""
     head = ("0000" + station[:11]).ljust(15, "0")
