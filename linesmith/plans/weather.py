@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.operators import first_per_group, positions_within_groups, sorted_list_per_group
+from linesmith.operators import (
+    first_per_group,
+    positions_within_groups,
+    secondary_sort,
+    sorted_list_per_group,
+)
 from linesmith.plans.inputs import classified
 from linesmith.sources.lines import read_line_table, rejected_rows, valid_rows
 from linesmith.sources.weather import READING_COLUMNS, STATION_COLUMNS
@@ -86,6 +91,19 @@ def monthly_temperature_positions(spark: SparkSession, base_dir: str) -> DataFra
     return positions_within_groups(obs, ["year_month"], "temperature", ["line_id"])
 
 
+def monthly_observations_secondary_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every counted observation, each month's rows together in one partition, coldest first.
+
+    One shuffle on the month; rows are sorted within partitions by
+    (year_month, temperature, line_id), so a consumer can stream a month in
+    temperature order.  The sort spills, so a large month needs no more
+    memory than a small one.
+    """
+    obs = counted_observations(spark, base_dir).select("year_month", "temperature", "station_id",
+                                                        "obs_date", "obs_time", "line_id")
+    return secondary_sort(obs, ["year_month"], ["temperature", "line_id"])
+
+
 def late_station_lines(spark: SparkSession, base_dir: str,
                        max_delay_days: int = DEFAULT_MAX_DELAY_DAYS) -> DataFrame:
     """Observations that arrived more than ``max_delay_days`` whole days after their date."""

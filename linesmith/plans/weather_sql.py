@@ -56,6 +56,9 @@ SELECT line_id, year_month, temperature,
        row_number() OVER (PARTITION BY year_month ORDER BY temperature, line_id) AS position
 FROM ({_COUNTED})"""
 
+MONTHLY_OBSERVATIONS_SECONDARY_SORTED_SQL = f"""
+SELECT year_month, temperature, station_id, obs_date, obs_time, line_id FROM ({_COUNTED})"""
+
 LATE_STATION_LINES_SQL = f"""
 SELECT * FROM (
   SELECT line_id, station_id, obs_day AS obs_date, arrived_at,
