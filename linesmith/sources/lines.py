@@ -53,14 +53,15 @@ class LineClassifier:
 
     def __init__(self, build):
         self._build = build
-        self._compiled = {}
+        self._context = None
+        self._stages = None
 
     def __call__(self, lines: DataFrame) -> DataFrame:
-        key = id(lines.sparkSession.sparkContext)
-        stages = self._compiled.get(key)
-        if stages is None:
-            stages = self._compiled[key] = self._compile(**self._build())
-        for projection in stages:
+        context = lines.sparkSession.sparkContext
+        if self._context is not context:
+            self._stages = self._compile(**self._build())
+            self._context = context
+        for projection in self._stages:
             lines = lines.select(*projection)
         return lines
 
