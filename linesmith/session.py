@@ -19,9 +19,13 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "linesmith",
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings applied."""
-    builder = SparkSession.builder.appName(app_name)
+                  extra_conf: dict[str, str] | None = None, ui: bool = False) -> SparkSession:
+    """Create or reuse a session with the recommended settings applied.
+
+    The Spark web UI stays off unless ``ui`` is set: batch jobs here report
+    their figures through their return values and logs.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", str(ui).lower())
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
