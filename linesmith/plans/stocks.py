@@ -168,9 +168,20 @@ def latest_daily_prices(prices: DataFrame) -> DataFrame:
 
 
 def merge_daily_prices(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge newly parsed price rows into a merged price table (insert or replace by key)."""
+    """Merge newly parsed price rows into a merged price table (insert or replace by key).
+
+    Only the (symbol, trade_date) keys present in ``updates`` are decided
+    again; every other row of ``current`` passes through an anti-join.  The
+    touched keys of a delivery are few, so adaptive execution broadcasts
+    them and the history is filtered where it is read, without a shuffle.
+    """
     cols = UPSERT_COLUMNS + _VERSION_ORDER
-    return latest_daily_prices(current.select(*cols).unionByName(updates.select(*cols)))
+    keys = ["symbol", "trade_date"]
+    fresh = updates.select(*cols).withColumn("symbol", trim_control("symbol"))
+    touched = fresh.select(*keys).distinct()
+    untouched = current.select(*cols).join(touched, keys, "left_anti")
+    contested = current.select(*cols).join(touched, keys, "left_semi").unionByName(fresh)
+    return untouched.unionByName(latest_daily_prices(contested).select(*cols))
 
 
 def daily_prices_with_versions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -135,3 +135,23 @@ def test_strict_ingest_refuses_to_publish_rejects(spark, out_dir):
         jobs.ingest_job(spark, base, "price_lines", root, strict=True)
     with pytest.raises(FileNotFoundError):
         latest_version(spark, root)
+
+
+def test_merging_files_one_by_one_equals_one_pass(spark, out_dir):
+    from linesmith.sources.lines import read_line_table
+    from tests.compare import data_dir, spark_rows
+
+    base = data_dir("odd")
+    prices = stocks.price_rows(spark, base)
+    order = [r.file_name for r in read_line_table(spark, base, "price_lines")
+             .groupBy("file_name").agg(F.min("arrived_at").alias("t")).orderBy("t", "file_name").collect()]
+    merged = None
+    for i, name in enumerate(order + order[:1]):
+        batch = stocks.latest_daily_prices(prices.where(F.col("file_name") == name))
+        merged = batch if merged is None else stocks.merge_daily_prices(merged, batch)
+        if i % 4 == 3:
+            path = f"{out_dir}/step{i}"
+            merged.write.parquet(path)
+            merged = spark.read.parquet(path)
+    got = merged.select(*stocks.UPSERT_COLUMNS)
+    assert spark_rows(got) == spark_rows(stocks.upsert_daily_prices(spark, base))
