@@ -97,3 +97,27 @@ def test_csv_export_round_trips_every_stored_record(spark, scale):
     exported = records.parquet_to_csv(spark, base)
     expected = csv_text_columns(records.scan_keyed_records(spark, base))
     assert spark_rows(exported) == spark_rows(expected)
+
+
+def test_export_and_copy_do_not_shuffle(spark, base):
+    from linesmith.sinks import csv_text_columns
+
+    scan = records.scan_keyed_records(spark, base)
+    for df in (scan, csv_text_columns(scan)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan, plan
+
+
+def test_scan_skips_markers_and_fails_on_unreadable_files(spark, base):
+    folder = os.path.join(base, "keyed_records.parquet")
+    expected = records.scan_keyed_records(spark, base).count()
+    with open(os.path.join(folder, "_SUCCESS"), "w") as fh:
+        fh.write("")
+    with open(os.path.join(folder, ".hidden"), "w") as fh:
+        fh.write("not parquet")
+    assert records.scan_keyed_records(spark, base).count() == expected
+    # A data file whose bytes are made up for the test and are not Parquet.
+    with open(os.path.join(folder, "part-broken.parquet"), "wb") as fh:
+        fh.write(b"this is not a parquet file")
+    with pytest.raises(Exception):
+        records.scan_keyed_records(spark, base).count()
