@@ -20,6 +20,12 @@ DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Year-month-day with a four-digit year and one- or two-digit month and day.
 YMD_PATTERN = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
+# Characters an integer or a plain decimal may contain.  Checking the
+# character set and letting the cast reject misplaced signs or points gives
+# the same answers as the patterns above, without a regular expression.
+_INT_CHARS = "0123456789+-"
+_DECIMAL_CHARS = "0123456789.+-"
+
 
 def is_plain_int(text: Column) -> Column:
     return text.rlike(INT_PATTERN)
@@ -29,18 +35,7 @@ def is_plain_decimal(text: Column) -> Column:
     return text.rlike(DECIMAL_PATTERN)
 
 
-# Characters a plain decimal may contain.
-_DECIMAL_CHARS = "0123456789.+-"
-
-
-# Characters a base-10 integer may contain.
-_INT_CHARS = "0123456789+-"
-
-
 def _whole_number(text: Column, sql_type: str) -> Column:
-    # Only digits and signs may appear (no '.', exponent or padding inside);
-    # the cast rejects misplaced signs and values out of range.  Same result
-    # as matching INT_PATTERN, without a regular expression per field.
     t = trim_spaces(text)
     return F.when(F.translate(t, _INT_CHARS, "") == "", t.try_cast(sql_type))
 
@@ -60,8 +55,7 @@ def decimal_or_null(text: Column) -> Column:
 
     Only digits, '.', '+' and '-' may appear (no exponent, NaN, Infinity or
     type suffix); the cast then rejects any malformed arrangement of them
-    ('12.5.1', '+-1', '-', '').  Same result as matching DECIMAL_PATTERN,
-    without a regular expression per field.
+    ('12.5.1', '+-1', '-', '').
     """
     t = trim_spaces(text)
     only_decimal_chars = F.translate(t, _DECIMAL_CHARS, "") == ""
