@@ -31,7 +31,7 @@ def _parquet_job(run):
 
 JOBS = {
     "ingest": lambda spark, a: jobs.ingest_job(spark, a.input, a.table, a.output, strict=a.strict),
-    "stock-report": lambda spark, a: jobs.stock_report_job(spark, a.input, a.output),
+    "stock-report": lambda spark, a: jobs.stock_report_job(spark, a.input, a.output, a.company_delimiter),
     "top-scorer": lambda spark, a: jobs.top_scorer_job(spark, a.input, a.output),
     "monthly-min": lambda spark, a: jobs.monthly_min_temperature_job(spark, a.input, a.output),
     "monthly-positions": lambda spark, a: jobs.monthly_positions_job(spark, a.input, a.output),
@@ -54,6 +54,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--output", required=True, help="output root; each run writes a new version folder")
     p.add_argument("--table", choices=sorted(PARSERS), help="line table to ingest")
     p.add_argument("--strict", action="store_true", help="ingest: fail when any line is rejected")
+    p.add_argument("--company-delimiter", default="\t",
+                   help="stock-report: separator of symbol and name in the company list (tab)")
     p.add_argument("--current", help="merge-prices: root of the merged table to merge into")
     p.add_argument("--codec", default="none", help="recompress: none, snappy or gzip")
     p.add_argument("--files", type=int, default=records.DEFAULT_CLUSTER_FILES, help="cluster: output files")

@@ -96,7 +96,8 @@ def ingest_job(spark: SparkSession, base_dir: str, table: str, out_root: str,
 
 # ---- stock report --------------------------------------------------------------
 
-def stock_report_job(spark: SparkSession, base_dir: str, out_root: str) -> str:
+def stock_report_job(spark: SparkSession, base_dir: str, out_root: str,
+                     company_delimiter: str = "\t") -> str:
     """Typed prices and dividends with quarantines, the company lookup and the report.
 
     Writes, under a new version: ``price_lines``/``dividend_lines`` (typed +
@@ -107,7 +108,8 @@ def stock_report_job(spark: SparkSession, base_dir: str, out_root: str) -> str:
     v = new_version(out_root)
     for table in ("price_lines", "dividend_lines"):
         write_classified(classified(spark, base_dir, table), TYPED_COLUMNS[table], f"{v}/{table}")
-    write_parquet(stocks.company_name_lookup(spark, base_dir), f"{v}/company_names", "snappy")
+    write_parquet(stocks.company_name_lookup(spark, base_dir, company_delimiter), f"{v}/company_names",
+                  "snappy")
 
     prices = read_typed(spark, f"{v}/price_lines", ["symbol", "trade_date", "high", "low"])
     dividends = read_typed(spark, f"{v}/dividend_lines", ["symbol", "pay_date", "dividend"])

@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 from linesmith.functions import java_double_text, trim_control
 from linesmith.operators import first_per_group, tagged_union, top_k_per_group
 from linesmith.plans.inputs import classified
-from linesmith.sources.lines import rejected_rows, valid_rows
-from linesmith.sources.stocks import COMPANY_COLUMNS, DIVIDEND_COLUMNS, PRICE_COLUMNS
+from linesmith.sources.lines import read_line_table, rejected_rows, valid_rows
+from linesmith.sources.stocks import (
+    COMPANY_COLUMNS,
+    DIVIDEND_COLUMNS,
+    PRICE_COLUMNS,
+    classify_company_lines,
+)
 
 # Dividends are summed as exact decimals (their text has few decimals), so a
 # mean or total does not depend on the order in which rows are added.
@@ -40,8 +45,10 @@ def dividend_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_rows(classified(spark, base_dir, "dividend_lines"), DIVIDEND_COLUMNS)
 
 
-def company_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return valid_rows(classified(spark, base_dir, "company_lines"), COMPANY_COLUMNS)
+def company_rows(spark: SparkSession, base_dir: str, delimiter: str = "\t") -> DataFrame:
+    """Valid company-list lines; ``delimiter`` separates symbol and name (tab by default)."""
+    lines = read_line_table(spark, base_dir, "company_lines")
+    return valid_rows(classify_company_lines(lines, delimiter), COMPANY_COLUMNS)
 
 
 def ingest_price_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,8 +84,8 @@ def latest_company_names(companies: DataFrame) -> DataFrame:
                            ["company_name"], largest=True)
 
 
-def company_name_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest_company_names(company_rows(spark, base_dir))
+def company_name_lookup(spark: SparkSession, base_dir: str, delimiter: str = "\t") -> DataFrame:
+    return latest_company_names(company_rows(spark, base_dir, delimiter))
 
 
 def company_name_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,9 +130,9 @@ def yearly_report(prices: DataFrame, dividends: DataFrame, names: DataFrame) ->
                          names["company_name"], "max_price", "min_price", "avg_dividend")
 
 
-def stock_yearly_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def stock_yearly_report(spark: SparkSession, base_dir: str, company_delimiter: str = "\t") -> DataFrame:
     return yearly_report(price_rows(spark, base_dir), dividend_rows(spark, base_dir),
-                         company_name_lookup(spark, base_dir))
+                         company_name_lookup(spark, base_dir, company_delimiter))
 
 
 def report_lines(report: DataFrame) -> DataFrame:

@@ -155,3 +155,10 @@ def test_merging_files_one_by_one_equals_one_pass(spark, out_dir):
             merged = spark.read.parquet(path)
     got = merged.select(*stocks.UPSERT_COLUMNS)
     assert spark_rows(got) == spark_rows(stocks.upsert_daily_prices(spark, base))
+
+
+def test_company_delimiter_is_a_parameter(spark, out_dir):
+    base = tables(spark, out_dir, price_lines={"p.csv": PRICES}, dividend_lines={"d.csv": DIVIDENDS},
+                  company_lines={"c.txt": ["AAA|Alpha Inc", "CCC|Gamma Ltd"]})
+    names = {r.symbol: r.company_name for r in stocks.stock_yearly_report(spark, base, "|").collect()}
+    assert names == {"AAA": "Alpha Inc", "BBB": None, "CCC": "Gamma Ltd"}
