@@ -10,6 +10,7 @@ from linesmith.operators.grouping import (
     first_per_group,
     positions_within_groups,
     sorted_list_per_group,
+    sorted_value_counts,
     tagged_union,
     top_k_per_group,
 )
@@ -23,6 +24,7 @@ __all__ = [
     "route_by_value",
     "secondary_sort",
     "sorted_list_per_group",
+    "sorted_value_counts",
     "tagged_union",
     "top_k_per_group",
 ]

@@ -44,6 +44,22 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
             .where(F.col(rank_col) <= k))
 
 
+def sorted_value_counts(df: DataFrame, keys: list[str], value: str, descending: bool = False,
+                        list_col: str = "value_counts") -> DataFrame:
+    """Each group's distinct values, sorted, with how often each occurs.
+
+    The compact form of a sorted list: its size is bounded by the number of
+    distinct values, so it stays small however many rows a group has.
+    Values are counted per (group, value) map-side first.  Null values are
+    left out.
+    """
+    counted = (df.where(F.col(value).isNotNull())
+               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
+    pairs = F.sort_array(F.collect_list(F.struct(F.col(value).alias("value"), F.col("_n").alias("count"))),
+                         asc=not descending)
+    return counted.groupBy(*keys).agg(pairs.alias(list_col))
+
+
 def sorted_list_per_group(df: DataFrame, keys: list[str], value: str,
                           descending: bool = False, list_col: str | None = None) -> DataFrame:
     """All values of each group as one sorted array, duplicates kept.
@@ -51,15 +67,14 @@ def sorted_list_per_group(df: DataFrame, keys: list[str], value: str,
     Values are first counted per (group, value) -- a partial aggregate that
     shrinks repeated values map-side -- so only distinct values and their
     counts are shuffled and collected; the full list is expanded at the end.
-    Null values are left out.
+    Null values are left out.  A Spark array holds at most about 2^31
+    elements (and 2 GB), so for groups beyond that use
+    ``sorted_value_counts``, which carries the same information.
     """
     out = list_col or value
-    counted = (df.where(F.col(value).isNotNull())
-               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
-    pairs = F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n"))),
-                         asc=not descending)
-    expanded = F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["v"], p["n"].cast("int"))))
-    return counted.groupBy(*keys).agg(expanded.alias(out))
+    pairs = sorted_value_counts(df, keys, value, descending, "_pairs")
+    expanded = F.flatten(F.transform("_pairs", lambda p: F.array_repeat(p["value"], p["count"].cast("int"))))
+    return pairs.select(*keys, expanded.alias(out))
 
 
 def positions_within_groups(df: DataFrame, groups: list[str], order_col: str,

@@ -203,7 +203,8 @@ def stock_yearly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return (upsert_daily_prices(spark, base_dir)
             .groupBy("symbol", F.year("trade_date").alias("year"))
             .agg(F.count(F.lit(1)).alias("trading_days"),
-                 F.sum("volume").cast("bigint").alias("total_volume"),
+                 # A sum beyond 64 bits yields null for that group instead of failing the job.
+                 F.try_sum("volume").cast("bigint").alias("total_volume"),
                  F.min("trade_date").alias("first_date"),
                  F.max("trade_date").alias("last_date")))
 
