@@ -24,6 +24,24 @@ from linesmith.sources.stocks import (
 # Dividends are summed as exact decimals (their text has few decimals), so a
 # mean or total does not depend on the order in which rows are added.
 EXACT_SUM_TYPE = "decimal(38,10)"
+
+
+def exact_sum(col: str) -> list:
+    """Aggregates for an order-independent sum of a double column: [exact, fits, fallback].
+
+    ``exact`` sums the values as decimals; ``fits`` counts the values that
+    converted; ``fallback`` is the plain double sum, used for a group where
+    some value is too large for the decimal type (see ``summed``).
+    """
+    as_decimal = F.col(col).try_cast(EXACT_SUM_TYPE)
+    return [F.try_sum(as_decimal).alias(f"_{col}_exact"), F.count(as_decimal).alias(f"_{col}_fits"),
+            F.sum(col).alias(f"_{col}_double"), F.count(col).alias(f"_{col}_n")]
+
+
+def summed(col: str):
+    """The sum from ``exact_sum`` aggregates: exact when every value fit, else the double sum."""
+    exact, fits, double, n = (F.col(f"_{col}_{k}") for k in ("exact", "fits", "double", "n"))
+    return F.when((fits == n) & exact.isNotNull(), exact.cast("double")).otherwise(double)
 # Printed in place of a missing extreme or mean in the report lines.
 MISSING_MAX_TEXT = "0.0"
 MISSING_MIN_TEXT = "1.7976931348623157E308"
@@ -118,12 +136,11 @@ def yearly_report(prices: DataFrame, dividends: DataFrame, names: DataFrame) ->
     totals = unioned.groupBy("symbol", "year").agg(
         F.max("high").alias("max_price"),
         F.min("low").alias("min_price"),
-        F.sum(F.col("dividend").cast(EXACT_SUM_TYPE)).alias("_dividend_sum"),
-        F.count("dividend").alias("_dividends"),
+        *exact_sum("dividend"),
     )
     report = totals.select(
         "symbol", "year", "max_price", "min_price",
-        F.try_divide(F.col("_dividend_sum").cast("double"), F.col("_dividends")).alias("avg_dividend"),
+        F.try_divide(summed("dividend"), F.col("_dividend_n")).alias("avg_dividend"),
     )
     joined = report.join(names, trim_control(report["symbol"]) == names["symbol"], "left")
     return joined.select(report["symbol"], report["year"].cast("int").alias("year"),
@@ -239,9 +256,10 @@ def stock_monthly_high_low(spark: SparkSession, base_dir: str) -> DataFrame:
 def stock_yearly_dividend_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     d = dividend_rows(spark, base_dir)
     return (d.groupBy("symbol", F.year("pay_date").alias("year"))
-            .agg(F.count(F.lit(1)).alias("payments"),
-                 F.sum(F.col("dividend").cast(EXACT_SUM_TYPE)).cast("double").alias("total_dividend"),
-                 F.max("dividend").alias("max_dividend")))
+            .agg(F.count(F.lit(1)).alias("payments"), *exact_sum("dividend"),
+                 F.max("dividend").alias("max_dividend"))
+            .select("symbol", "year", "payments", summed("dividend").alias("total_dividend"),
+                    "max_dividend"))
 
 
 def top_range_symbols_per_year(spark: SparkSession, base_dir: str,
@@ -250,7 +268,8 @@ def top_range_symbols_per_year(spark: SparkSession, base_dir: str,
               .groupBy(F.year("trade_date").alias("year"), "symbol")
               .agg(F.max("high").alias("max_high"), F.min("low").alias("min_low"))
               .where(F.col("min_low") > 0)
-              .withColumn("relative_range", (F.col("max_high") - F.col("min_low")) / F.col("min_low")))
+              .withColumn("relative_range",
+                          F.try_divide(F.col("max_high") - F.col("min_low"), F.col("min_low"))))
     ranked = top_k_per_group(ranges, ["year"], [F.col("relative_range").desc(), F.col("symbol").asc()], top)
     return ranked.select("year", F.col("rank").cast("int").alias("rank"), "symbol",
                          "max_high", "min_low", "relative_range")

@@ -162,3 +162,13 @@ def test_company_delimiter_is_a_parameter(spark, out_dir):
                   company_lines={"c.txt": ["AAA|Alpha Inc", "CCC|Gamma Ltd"]})
     names = {r.symbol: r.company_name for r in stocks.stock_yearly_report(spark, base, "|").collect()}
     assert names == {"AAA": "Alpha Inc", "BBB": None, "CCC": "Gamma Ltd"}
+
+
+def test_huge_dividend_does_not_fail_the_report(spark, out_dir):
+    # A dividend far beyond any real amount, made up for the test.
+    base = tables(spark, out_dir, price_lines={"p.csv": PRICES},
+                  dividend_lines={"d.csv": DIVIDENDS + ["X,AAA,2021-02-01,100000000000000000000000000000000"]},
+                  company_lines={"c.tsv": COMPANIES})
+    rows = {(r.symbol, r.year): r.avg_dividend for r in stocks.stock_yearly_report(spark, base).collect()}
+    assert rows[("AAA", 2021)] == 1e32
+    assert rows[("AAA", 2020)] == 0.5
