@@ -8,8 +8,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime re-planning,
 # skew-join splitting, broadcast of small join sides measured at run time),
-# microsecond Parquet timestamps instead of legacy INT96 and UTC session time.
+# microsecond Parquet timestamps instead of legacy INT96, UTC session time,
+# and streaming state kept in RocksDB (off the JVM heap, so large keyed state
+# does not pressure executor memory).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
