@@ -47,6 +47,7 @@ JOBS = {
 
 
 def parser() -> argparse.ArgumentParser:
+    """Command-line arguments of the launcher."""
     p = argparse.ArgumentParser(prog="linesmith", description="Run a linesmith job.")
     p.add_argument("job", choices=sorted(JOBS))
     p.add_argument("--input", required=True,
@@ -65,6 +66,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one job from command-line arguments and print its output folder (and counts)."""
     args = parser().parse_args(argv)
     if args.job == "ingest" and not args.table:
         parser().error("ingest needs --table")

@@ -28,10 +28,12 @@ _DECIMAL_CHARS = "0123456789.+-"
 
 
 def is_plain_int(text: Column) -> Column:
+    """True where the text is a base-10 integer with an optional sign."""
     return text.rlike(INT_PATTERN)
 
 
 def is_plain_decimal(text: Column) -> Column:
+    """True where the text is a plain decimal number (no exponent, NaN or Infinity)."""
     return text.rlike(DECIMAL_PATTERN)
 
 

@@ -56,10 +56,12 @@ def write_classified(lines: DataFrame, typed_columns: list[str], path: str) -> N
 
 
 def read_typed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Typed rows of a table written by ``write_classified``."""
     return spark.read.parquet(f"{path}/outcome={VALID}").select(*columns)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected lines (raw text and reason) of a table written by ``write_classified``."""
     return spark.read.parquet(f"{path}/outcome={REJECTED}").select(*QUARANTINE_COLUMNS)
 
 
@@ -212,6 +214,7 @@ def merge_prices_job(spark: SparkSession, new_lines: DataFrame, out_root: str,
 
 
 def dedupe_records_job(spark: SparkSession, base_dir: str, out_root: str) -> str:
+    """Keyed records without re-delivered copies, written as Parquet under a new version."""
     v = new_version(out_root)
     write_parquet(records.dedupe_keyed_records(spark, base_dir), f"{v}/keyed_records", "snappy")
     mark_done(spark, v)

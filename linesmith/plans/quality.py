@@ -24,5 +24,6 @@ def outcome_counts(lines: DataFrame, table_name: str) -> DataFrame:
 
 
 def input_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines read, headers skipped, valid and rejected lines of each raw line table."""
     parts = [outcome_counts(classified(spark, base_dir, t), t) for t in PARSERS]
     return reduce(DataFrame.unionByName, parts)

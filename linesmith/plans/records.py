@@ -35,6 +35,7 @@ def read_records(spark: SparkSession, path: str, recursive: bool = False,
 
 
 def scan_keyed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every keyed record as stored, with the schema found in the files."""
     return read_records(spark, table_path(base_dir, "keyed_records"))
 
 
@@ -44,6 +45,7 @@ def dedupe_records(records: DataFrame) -> DataFrame:
 
 
 def dedupe_keyed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per record_id of the keyed records."""
     return dedupe_records(scan_keyed_records(spark, base_dir))
 
 
@@ -59,6 +61,7 @@ def key_counts(records: DataFrame) -> DataFrame:
 
 
 def keyed_records_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and distinct records per (field1, field2) key, showing key skew."""
     return key_counts(scan_keyed_records(spark, base_dir))
 
 
@@ -69,6 +72,7 @@ def export_csv(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFra
 
 
 def parquet_to_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed records exported as headerless CSV and read back as text columns."""
     return export_csv(spark, scan_keyed_records(spark, base_dir),
                       fresh_output_dir(spark, "keyed_records_csv"))
 
@@ -85,6 +89,7 @@ def recompress(spark: SparkSession, records: DataFrame, out_dir: str, codec: str
 
 
 def parquet_recompress(spark: SparkSession, base_dir: str, codec: str = "none") -> DataFrame:
+    """The keyed records copied under a chosen codec and read back."""
     normalize_codec(codec)
     return recompress(spark, scan_keyed_records(spark, base_dir),
                       fresh_output_dir(spark, "keyed_records_copy"), codec)
@@ -106,6 +111,7 @@ def cluster_records(spark: SparkSession, records: DataFrame, out_dir: str,
 
 def parquet_cluster(spark: SparkSession, base_dir: str, num_files: int = DEFAULT_CLUSTER_FILES,
                     row_group_bytes: int = DEFAULT_ROW_GROUP_BYTES) -> DataFrame:
+    """The keyed records rewritten with each (field1, field2) key contiguous in one file, read back."""
     return cluster_records(spark, scan_keyed_records(spark, base_dir),
                            fresh_output_dir(spark, "keyed_records_clustered"),
                            num_files, row_group_bytes)

@@ -21,18 +21,22 @@ DEFAULT_TOP_K = 3
 
 
 def score_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid score lines with their input position (file_name, line_no)."""
     return valid_rows(classified(spark, base_dir, "score_lines"), SCORE_COLUMNS)
 
 
 def ingest_score_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed score table: one row per valid line, repeats kept."""
     return score_rows(spark, base_dir)
 
 
 def rejected_score_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score lines that could not be parsed, with the reason."""
     return rejected_rows(classified(spark, base_dir, "score_lines"))
 
 
 def banded(scores: DataFrame) -> DataFrame:
+    """Score rows with their age band."""
     return scores.withColumn("band", age_band(F.col("age")))
 
 
@@ -43,6 +47,7 @@ def best_per_band(scores: DataFrame) -> DataFrame:
 
 
 def top_scorer_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top scorer per age band and gender; ties go to the earliest line."""
     return best_per_band(score_rows(spark, base_dir))
 
 
@@ -54,10 +59,12 @@ def scorer_lines(winners: DataFrame) -> DataFrame:
 
 
 def top_scorer_by_band_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The top scorers as text lines, with their band."""
     return scorer_lines(top_scorer_by_band(spark, base_dir)).select("band", "line")
 
 
 def top_k_scorers_by_band(spark: SparkSession, base_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The k best scorers per age band and gender, ranked; ties by input order."""
     order = [F.col("score").desc(), F.col("file_name").asc(), F.col("line_no").asc(),
              F.col("line_id").asc()]
     ranked = top_k_per_group(banded(score_rows(spark, base_dir)), GROUP, order, k)
@@ -79,6 +86,7 @@ def top_scorers_with_ties(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def band_gender_score_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, extremes and mean score per age band and gender."""
     return (banded(score_rows(spark, base_dir)).groupBy(*GROUP)
             .agg(F.count(F.lit(1)).alias("people"), F.min("score").alias("min_score"),
                  F.max("score").alias("max_score"), F.avg("score").alias("avg_score")))

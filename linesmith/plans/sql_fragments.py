@@ -18,16 +18,19 @@ def trim_control_sql(expr: str) -> str:
 
 
 def int_sql(expr: str, sql_type: str = "INTEGER") -> str:
+    """SQL for a space-trimmed integer field, null when malformed or out of range."""
     t = f"trim({expr}, ' ')"
     return f"(CASE WHEN regexp_full_match({t}, '{SQL_INT}') THEN TRY_CAST({t} AS {sql_type}) END)"
 
 
 def decimal_sql(expr: str) -> str:
+    """SQL for a space-trimmed plain decimal field, null when malformed."""
     t = f"trim({expr}, ' ')"
     return f"(CASE WHEN regexp_full_match({t}, '{SQL_DECIMAL}') THEN TRY_CAST({t} AS DOUBLE) END)"
 
 
 def date_sql(expr: str) -> str:
+    """SQL for a space-trimmed 'yyyy-M-d' field, null unless a real calendar date."""
     t = f"trim({expr}, ' ')"
     return f"(CASE WHEN regexp_full_match({t}, '{SQL_YMD}') THEN TRY_CAST({t} AS DATE) END)"
 
@@ -55,9 +58,11 @@ FROM (
 
 
 def valid_sql(classified: str, columns: list[str]) -> str:
+    """SQL selecting the valid lines of a classified table."""
     return f"SELECT {', '.join(columns)} FROM ({classified}) WHERE outcome = 'valid'"
 
 
 def rejected_sql(classified: str) -> str:
+    """SQL selecting the rejected lines (raw text and reason) of a classified table."""
     return (f"SELECT line_id, file_name, line_no, line, reason FROM ({classified}) "
             "WHERE outcome = 'rejected'")

@@ -60,6 +60,7 @@ def price_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dividend_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid dividend lines."""
     return valid_rows(classified(spark, base_dir, "dividend_lines"), DIVIDEND_COLUMNS)
 
 
@@ -75,22 +76,27 @@ def ingest_price_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_price_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price lines that could not be parsed, with the reason."""
     return rejected_rows(classified(spark, base_dir, "price_lines"))
 
 
 def ingest_dividend_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed dividend table: one row per valid line, repeats kept."""
     return dividend_rows(spark, base_dir)
 
 
 def rejected_dividend_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dividend lines that could not be parsed, with the reason."""
     return rejected_rows(classified(spark, base_dir, "dividend_lines"))
 
 
 def ingest_company_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Company-list rows (trimmed symbol, name as written) in input order."""
     return company_rows(spark, base_dir)
 
 
 def rejected_company_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Company-list lines without exactly a symbol and a name."""
     return rejected_rows(classified(spark, base_dir, "company_lines"))
 
 
@@ -103,6 +109,7 @@ def latest_company_names(companies: DataFrame) -> DataFrame:
 
 
 def company_name_lookup(spark: SparkSession, base_dir: str, delimiter: str = "\t") -> DataFrame:
+    """Current company name per symbol: the last valid line wins."""
     return latest_company_names(company_rows(spark, base_dir, delimiter))
 
 
@@ -148,6 +155,7 @@ def yearly_report(prices: DataFrame, dividends: DataFrame, names: DataFrame) ->
 
 
 def stock_yearly_report(spark: SparkSession, base_dir: str, company_delimiter: str = "\t") -> DataFrame:
+    """Per symbol and year: highest high, lowest low, mean dividend and company name."""
     return yearly_report(price_rows(spark, base_dir), dividend_rows(spark, base_dir),
                          company_name_lookup(spark, base_dir, company_delimiter))
 
@@ -167,6 +175,7 @@ def report_lines(report: DataFrame) -> DataFrame:
 
 
 def stock_yearly_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The yearly report as labelled text lines."""
     return report_lines(stock_yearly_report(spark, base_dir)).select("line")
 
 
@@ -209,14 +218,17 @@ def merge_daily_prices(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def daily_prices_with_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merged daily prices with the version columns needed for later merges."""
     return latest_daily_prices(price_rows(spark, base_dir))
 
 
 def upsert_daily_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current row per symbol and trading day; later deliveries replace earlier ones."""
     return daily_prices_with_versions(spark, base_dir).select(*UPSERT_COLUMNS)
 
 
 def stock_yearly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trading days, total volume and first and last date per symbol and year."""
     return (upsert_daily_prices(spark, base_dir)
             .groupBy("symbol", F.year("trade_date").alias("year"))
             .agg(F.count(F.lit(1)).alias("trading_days"),
@@ -227,6 +239,7 @@ def stock_yearly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def peak_volume_day_per_symbol_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The largest-volume trading day per symbol and year (earliest on ties)."""
     days = upsert_daily_prices(spark, base_dir).withColumn("year", F.year("trade_date"))
     # Largest volume, then earliest date: maximise (volume, -day number).
     return first_per_group(days, ["symbol", "year"],
@@ -247,6 +260,7 @@ def symbol_year_close_lists(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- other price and dividend reports ---------------------------------------
 
 def stock_monthly_high_low(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest high, lowest low and row count per symbol and calendar month."""
     p = price_rows(spark, base_dir)
     return (p.groupBy("symbol", F.year("trade_date").alias("year"), F.month("trade_date").alias("month"))
             .agg(F.max("high").alias("max_high"), F.min("low").alias("min_low"),
@@ -254,6 +268,7 @@ def stock_monthly_high_low(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stock_yearly_dividend_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dividend payments, total and largest per symbol and year."""
     d = dividend_rows(spark, base_dir)
     return (d.groupBy("symbol", F.year("pay_date").alias("year"))
             .agg(F.count(F.lit(1)).alias("payments"), *exact_sum("dividend"),
@@ -264,6 +279,7 @@ def stock_yearly_dividend_summary(spark: SparkSession, base_dir: str) -> DataFra
 
 def top_range_symbols_per_year(spark: SparkSession, base_dir: str,
                                top: int = TOP_RANGE_SYMBOLS) -> DataFrame:
+    """Per year, the symbols with the widest relative price range."""
     ranges = (price_rows(spark, base_dir)
               .groupBy(F.year("trade_date").alias("year"), "symbol")
               .agg(F.max("high").alias("max_high"), F.min("low").alias("min_low"))
@@ -276,6 +292,7 @@ def top_range_symbols_per_year(spark: SparkSession, base_dir: str,
 
 
 def unmatched_price_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Priced symbols with no company name, with their price row counts."""
     counts = (price_rows(spark, base_dir)
               .groupBy(trim_control("symbol").alias("symbol"))
               .agg(F.count(F.lit(1)).alias("price_rows")))
@@ -284,6 +301,7 @@ def unmatched_price_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dividend_only_symbol_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Symbol-years with dividends but no price rows."""
     paid = (dividend_rows(spark, base_dir)
             .groupBy("symbol", F.year("pay_date").alias("year"))
             .agg(F.count(F.lit(1)).alias("payments")))
@@ -293,6 +311,7 @@ def dividend_only_symbol_years(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_range_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price rows whose low, high, open and close are inconsistent, with the first broken rule."""
     high, low, open_, close = F.col("high"), F.col("low"), F.col("open"), F.col("close")
     violation = (F.when(low > high, F.lit("low_above_high"))
                  .when((open_ < low) | (open_ > high), F.lit("open_outside"))
@@ -319,12 +338,14 @@ def duplicate_price_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_symbols_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate number of distinct traded symbols per year (HyperLogLog)."""
     return (price_rows(spark, base_dir)
             .groupBy(F.year("trade_date").alias("year"))
             .agg(F.approx_count_distinct("symbol", DISTINCT_RSD).cast("bigint").alias("symbols")))
 
 
 def approx_median_close_per_symbol_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median close per symbol and year, with the exact row count."""
     return (price_rows(spark, base_dir)
             .groupBy("symbol", F.year("trade_date").alias("year"))
             .agg(F.count(F.lit(1)).alias("price_rows"),

@@ -35,22 +35,27 @@ def observation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def counted_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid observations with a temperature (the missing marker excluded)."""
     return observation_rows(spark, base_dir).where(F.col("temperature").isNotNull())
 
 
 def ingest_station_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed observation table: one row per valid line, missing temperatures null."""
     return valid_rows(classified(spark, base_dir, "station_lines"), STATION_COLUMNS)
 
 
 def rejected_station_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weather lines too short or with an unreadable temperature, with the reason."""
     return rejected_rows(classified(spark, base_dir, "station_lines"))
 
 
 def monthly_minimum(observations: DataFrame) -> DataFrame:
+    """Lowest temperature per month of the given observations."""
     return observations.groupBy("year_month").agg(F.min("temperature").alias("temperature"))
 
 
 def monthly_min_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lowest air temperature per month."""
     return monthly_minimum(counted_observations(spark, base_dir))
 
 
@@ -61,6 +66,7 @@ def monthly_min_temperature_lines(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def monthly_temperature_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, extremes and mean temperature per month."""
     return (counted_observations(spark, base_dir).groupBy("year_month")
             .agg(F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("min_t"),
                  F.max("temperature").alias("max_t"), F.avg("temperature").alias("mean_t")))
@@ -73,6 +79,7 @@ def station_monthly_min_temperature(spark: SparkSession, base_dir: str) -> DataF
 
 
 def daily_station_temperature_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lowest and highest temperature and reading count per station and day."""
     return (counted_observations(spark, base_dir).groupBy("station_id", "obs_date")
             .agg(F.min("temperature").alias("min_t"), F.max("temperature").alias("max_t"),
                  F.count(F.lit(1)).alias("readings")))
@@ -135,6 +142,7 @@ def repeated_station_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_monthly_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile temperature per month."""
     q = F.percentile_approx("temperature", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
     return (counted_observations(spark, base_dir).groupBy("year_month")
             .agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
@@ -143,6 +151,7 @@ def approx_monthly_temperature_quantiles(spark: SparkSession, base_dir: str) ->
 
 
 def approx_distinct_stations_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate number of reporting stations per month (HyperLogLog)."""
     return (counted_observations(spark, base_dir).groupBy("year_month")
             .agg(F.approx_count_distinct("station_id", DISTINCT_RSD).cast("bigint").alias("stations")))
 
@@ -150,14 +159,17 @@ def approx_distinct_stations_per_month(spark: SparkSession, base_dir: str) -> Da
 # ---- daily readings ----------------------------------------------------------
 
 def reading_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid daily readings (missing temperatures null)."""
     return valid_rows(classified(spark, base_dir, "reading_lines"), READING_COLUMNS)
 
 
 def ingest_reading_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed daily readings: one row per valid line, repeats kept."""
     return reading_rows(spark, base_dir)
 
 
 def rejected_reading_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily reading lines that could not be parsed, with the reason."""
     return rejected_rows(classified(spark, base_dir, "reading_lines"))
 
 
@@ -170,11 +182,13 @@ def kept_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_sorted_temperatures(spark: SparkSession, base_dir: str,
                                 descending: bool = False) -> DataFrame:
+    """Every kept reading of each month as one sorted list (ascending by default)."""
     return sorted_list_per_group(kept_readings(spark, base_dir), ["year_month"], "temperature",
                                  descending=descending, list_col="temperatures")
 
 
 def monthly_sorted_temperatures_desc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly reading lists in descending order."""
     return monthly_sorted_temperatures(spark, base_dir, descending=True)
 
 
@@ -187,10 +201,12 @@ def sorted_temperature_lines(lists: DataFrame) -> DataFrame:
 
 
 def monthly_sorted_temperatures_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ascending monthly reading lists as 'yyyy-MM<TAB>t1,t2,...' lines."""
     return sorted_temperature_lines(monthly_sorted_temperatures(spark, base_dir))
 
 
 def reading_month_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coldest and warmest reading and reading count per month."""
     return (kept_readings(spark, base_dir).groupBy("year_month")
             .agg(F.min("temperature").alias("min_t"), F.max("temperature").alias("max_t"),
                  F.count(F.lit(1)).alias("readings")))

@@ -37,6 +37,7 @@ def normalize_codec(codec: str | None) -> str:
 def write_parquet(df: DataFrame, path: str, codec: str | None = "none", *,
                   partition_by: list[str] | None = None, row_group_bytes: int | None = None,
                   mode: str = "errorifexists") -> None:
+    """Write Parquet under a codec, optionally partitioned and with a row-group size."""
     writer = df.write.mode(mode).option("compression", normalize_codec(codec))
     if row_group_bytes:
         writer = writer.option("parquet.block.size", str(int(row_group_bytes)))
@@ -72,9 +73,11 @@ def csv_text_columns(df: DataFrame) -> DataFrame:
 
 
 def write_exact_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write headerless standard CSV in schema order, every value kept as text."""
     csv_text_columns(df).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_exact_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read files written by ``write_exact_csv`` back as text columns."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)

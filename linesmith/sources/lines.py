@@ -31,6 +31,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_line_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Read ``<base_dir>/<table>.parquet`` as a raw line table."""
     return read_lines(spark, table_path(base_dir, table))
 
 
