@@ -15,10 +15,15 @@ SCORE_FIELDS = 4
 SCORE_COLUMNS = ["line_id", "file_name", "line_no", "name", "age", "gender", "score"]
 
 
+def _without_final_cr(line):
+    """The line without one trailing carriage return (CRLF files)."""
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
 def _score_parser() -> dict:
     f = F.col("_f")
     return dict(
-        prepare={"_f": split_fields(F.regexp_replace(F.col("line"), r"\r\z", ""), "\t")},
+        prepare={"_f": split_fields(_without_final_cr(F.col("line")), "\t")},
         header=None,
         checks=[("field_count", F.col("_n") < SCORE_FIELDS),
                 ("bad_age", F.col("age").isNull()),
