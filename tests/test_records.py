@@ -121,3 +121,15 @@ def test_scan_skips_markers_and_fails_on_unreadable_files(spark, base):
         fh.write(b"this is not a parquet file")
     with pytest.raises(Exception):
         records.scan_keyed_records(spark, base).count()
+
+
+def test_cluster_honours_row_group_size(spark, tmp_path):
+    from tests.compare import data_dir
+
+    out = str(tmp_path / "clustered")
+    records.cluster_records(spark, records.scan_keyed_records(spark, data_dir("sf0.01")), out,
+                            num_files=2, row_group_bytes=64 * 1024).count()
+    files = glob.glob(os.path.join(out, "*.parquet"))
+    assert 1 <= len(files) <= 2
+    groups = [pq.ParquetFile(f).metadata.num_row_groups for f in files]
+    assert max(groups) > 1, groups
