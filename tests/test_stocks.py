@@ -172,3 +172,16 @@ def test_huge_dividend_does_not_fail_the_report(spark, out_dir):
     rows = {(r.symbol, r.year): r.avg_dividend for r in stocks.stock_yearly_report(spark, base).collect()}
     assert rows[("AAA", 2021)] == 1e32
     assert rows[("AAA", 2020)] == 0.5
+
+
+def test_per_year_files_keep_symbol_order(spark, out_dir):
+    import glob
+
+    base = _base(spark, out_dir + "/in")
+    version = jobs.stock_report_job(spark, base, out_dir + "/out")
+    for year in (2020, 2021):
+        files = sorted(glob.glob(f"{version}/report_lines/by_year/year={year}/part-*"))
+        lines = [line for f in files for line in open(f, encoding="utf-8").read().splitlines()]
+        symbols = [line.split(",", 1)[0].removeprefix("stock_symbol=") for line in lines]
+        assert symbols == sorted(symbols) and len(symbols) == 2
+        assert all(f"stock_year={year}," in line for line in lines)
