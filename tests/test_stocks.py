@@ -185,3 +185,26 @@ def test_per_year_files_keep_symbol_order(spark, out_dir):
         symbols = [line.split(",", 1)[0].removeprefix("stock_symbol=") for line in lines]
         assert symbols == sorted(symbols) and len(symbols) == 2
         assert all(f"stock_year={year}," in line for line in lines)
+
+
+def test_report_lines_read_back_to_the_report(spark):
+    import re
+
+    from tests.compare import data_dir
+
+    base = data_dir("sf0.01")
+    report = stocks.stock_yearly_report(spark, base)
+    lines = stocks.report_lines(report).collect()
+    rows = {(r.symbol, r.year): r for r in report.collect()}
+    pattern = re.compile(r"stock_symbol=(.*), stock_year=(-?\d+),\tcompanyName=(.*),maxStockPrice=([^,]+),"
+                         r"minStockPrice=([^,]+),avgDividend=([^,]+)")
+    assert len(lines) == len(rows)
+    for item in lines:
+        symbol, year, name, max_text, min_text, avg_text = pattern.fullmatch(item.line).groups()
+        row = rows[(symbol, int(year))]
+        assert name == ("null" if row.company_name is None else row.company_name)
+        assert max_text == "0.0" if row.max_price is None else float(max_text) == row.max_price
+        assert min_text == "1.7976931348623157E308" if row.min_price is None else float(min_text) == row.min_price
+        assert avg_text == "NaN" if row.avg_dividend is None else float(avg_text) == row.avg_dividend
+        for text in (max_text, min_text, avg_text):
+            assert text == "NaN" or ("." in text and "e" not in text)
