@@ -17,3 +17,21 @@ def test_text_files_keep_order_and_feed_the_parsers(spark, tmp_path):
                                                      "gender", "score"])
     winners = {(r.band, r.gender): r.name for r in scores.best_per_band(rows).collect()}
     assert winners == {(0, "female"): "Ann", (1, "male"): "Bob"}
+
+
+def test_text_order_holds_across_many_splits(spark, tmp_path):
+    folder = tmp_path / "big"
+    folder.mkdir()
+    # Numbered lines made up for the test, long enough to span several splits.
+    expected = [f"line {i:06d} " + "x" * (i % 50) for i in range(6000)]
+    (folder / "one.txt").write_text("\n".join(expected) + "\n", encoding="utf-8")
+    key = "spark.sql.files.maxPartitionBytes"
+    saved = spark.conf.get(key)
+    spark.conf.set(key, "16384")
+    try:
+        lines = read_text_files(spark, str(folder))
+        assert lines.rdd.getNumPartitions() > 4
+        got = [r.line for r in lines.orderBy("file_name", "line_no").collect()]
+    finally:
+        spark.conf.set(key, saved)
+    assert got == expected
