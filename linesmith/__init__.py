@@ -11,8 +11,10 @@ Layout:
     sources    readers that classify each raw line as header, valid or rejected
     operators  reusable DataFrame -> DataFrame steps (group extremes, top-k, lists, ranks)
     sinks      writers for text, CSV and Parquet outputs
-    plans      the jobs, one function per query, each taking (spark, base_dir)
+    plans      the jobs, one function per query, each taking (spark, base_dir);
+               persisting jobs in plans.jobs, SQL views in plans.views
     streaming  Structured Streaming versions of the ingest and report jobs
+    cli        command-line launcher (python -m linesmith <job> --input ... --output ...)
 """
 
 __version__ = "0.1.0"
