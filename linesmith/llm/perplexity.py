@@ -17,17 +17,15 @@ null ids are scored one by one; without training rows every token gets probabili
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from linesmith.llm.arrays import MappedArrays, array_folder, by_part, range_part, save_array, text_parts, unpacked
 from linesmith.llm.texts import TextBytes, crc_remainder, mix, slices, text_rows
-from linesmith.session import fresh_output_dir
 
 START, END = np.uint64(0x5157), np.uint64(0xE2D)
 #: Text that one stored part stands for, and tokens that a task holds before it passes counts on.
@@ -63,31 +61,6 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[first], order[first], *totals
 
 
-def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """The part of the hash range in which each hash lies."""
-    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-
-
-def _split(parts: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    """Cut columns that are in order of their part into one tuple for each part."""
-    cuts = np.flatnonzero(np.diff(parts)) + 1
-    for part, *pieces in zip(parts[np.concatenate([[0], cuts])], *(np.split(c, cuts) for c in columns)) if len(parts) else ():
-        yield int(part), *(p.tobytes() for p in pieces)
-
-
-def _column(group: pa.Table, name: str, kind: type) -> np.ndarray:
-    """The arrays packed in a binary column, end to end."""
-    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in group.column(name))])
-
-
-def _save(folder: str, name: str, values: np.ndarray) -> None:
-    """Write an array in one go: a repeated or overlapping attempt leaves the same whole file."""
-    partial = os.path.join(folder, f".{name}-{os.getpid()}-{os.urandom(4).hex()}")
-    with open(partial, "wb") as file:
-        np.save(file, values)
-    os.replace(partial, os.path.join(folder, f"{name}.npy"))
-
-
 def _discounts(seen: np.ndarray) -> np.ndarray:
     """What to take off a count of 0, 1, 2 and more, from how many counts are 1, 2, 3 and 4."""
     n1, n2, n3, n4 = (float(x) for x in seen)
@@ -102,7 +75,7 @@ def _discounts(seen: np.ndarray) -> np.ndarray:
 class PairModel:
     """Stored counts, cut into parts by the hash of the first word (pairs, contexts) or of the word itself."""
 
-    folder: str
+    arrays: MappedArrays
     parts: int
     documents: int = 0
     tokens: int = 0
@@ -113,38 +86,15 @@ class PairModel:
     #: Continuation mass that the word discounts leave for all words alike.
     spare: float = 1.0
 
-    def __post_init__(self):
-        self._opened: dict[str, np.ndarray | None] = {}
-
-    def _stored(self, name: str) -> np.ndarray | None:
-        if name not in self._opened:
-            path = os.path.join(self.folder, f"{name}.npy")
-            self._opened[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
-        return self._opened[name]
-
-    def _look_up(self, kind: str, where: np.ndarray, hashes: np.ndarray, fields: list[str]) -> list[np.ndarray]:
-        """Stored values for hashes, 0 for those that aren't there; ``where`` decides the part."""
-        parts = _part(where, self.parts)
-        order = np.lexsort((hashes, parts))
-        found = [np.zeros(len(hashes), np.int64) for _ in fields]
-        for own in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1):
-            stored = self._stored(f"{kind}-hash-{parts[own[0]]}")
-            if stored is None or not len(stored):
-                continue
-            at = np.minimum(np.searchsorted(stored, hashes[own]), len(stored) - 1)
-            there = stored[at] == hashes[own]
-            for values, name in zip(found, fields):
-                values[own[there]] = self._stored(f"{kind}-{name}-{parts[own[0]]}")[at[there]]
-        return found
-
     def log_probabilities(self, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: log10 probability after the token before it, that of a smoothed count, and its count."""
         before = contexts(tokens, counts)
         words, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
         own, ahead = place[:len(tokens)], place[len(tokens):]
-        count, once, twice, more = self._look_up("context", words, words, ["count", "once", "twice", "more"])
-        second, = self._look_up("word", words, words, ["before"])
-        together, = self._look_up("pair", before, pair_hash(before, tokens), ["count"])
+        look_up, long = self.arrays.look_up, np.int64
+        count, once, twice, more = look_up("context", self.parts, words, words, dict.fromkeys(["count", "once", "twice", "more"], long))
+        second, = look_up("word", self.parts, words, words, {"before": long})
+        together, = look_up("pair", self.parts, before, pair_hash(before, tokens), {"count": long})
         continued = (np.maximum(second - self.word_discounts[np.minimum(second, 3)], 0) / max(self.pairs, 1)
                      + self.spare / (self.distinct + 1))
         left = self.pair_discounts[1] * once + self.pair_discounts[2] * twice + self.pair_discounts[3] * more
@@ -156,20 +106,10 @@ class PairModel:
         return np.log10(model), np.log10(plain), count[own]
 
 
-def _shared_path(spark) -> str:
-    """A new folder in the shared folder, as a path that every worker can open."""
-    place = urlparse(fresh_output_dir(spark, "word-pairs"))
-    if place.scheme not in ("", "file"):
-        raise ValueError(f"the model's files are mapped into memory: spark.checkpoint.dir must be a mounted folder, not {place.scheme}:")
-    os.makedirs(place.path, exist_ok=True)
-    return place.path
-
-
 def count_pairs(texts: DataFrame) -> PairModel:
     """Count the words and pairs of every text (``text``) and store them for memory mapping."""
-    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    parts = 1 + size // PART_BYTES
-    folder = _shared_path(texts.sparkSession)
+    parts = text_parts(texts, PART_BYTES)
+    folder = array_folder(texts.sparkSession, "word-pairs")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -180,7 +120,7 @@ def count_pairs(texts: DataFrame) -> PairModel:
             _, at, number = _sums(pair_hash(before, tokens), np.ones(len(tokens), np.uint32))
             order = np.lexsort((tokens[at], before[at]))  # equal first words side by side take little room
             before, tokens, number = before[at][order], tokens[at][order], number[order]
-            rows = list(_split(_part(before, parts), before, tokens, number))
+            rows = list(by_part(range_part(before, parts), before, tokens, number))
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
                                               ["part", "before", "token", "number"])
 
@@ -195,19 +135,19 @@ def count_pairs(texts: DataFrame) -> PairModel:
 
     def store_pairs(group: pa.Table) -> pa.Table:
         part = group["part"][0].as_py()
-        before, tokens, number = (_column(group, c, k) for c, k in
+        before, tokens, number = (unpacked(group, c, k) for c, k in
                                   (("before", np.uint64), ("token", np.uint64), ("number", np.uint32)))
         keys, at, number = _sums(pair_hash(before, tokens), number)
         before, tokens = before[at], tokens[at]
-        _save(folder, f"pair-hash-{part}", keys)
-        _save(folder, f"pair-count-{part}", number)
+        save_array(folder, f"pair-hash-{part}", keys)
+        save_array(folder, f"pair-count-{part}", number)
         words, _, total, once, twice, more = _sums(
             before, *(v.astype(np.int64) for v in (number, number == 1, number == 2, number > 2)))
         for name, values in (("hash", words), ("count", total), *((n, v.astype(np.uint32)) for n, v in
                                                                  (("once", once), ("twice", twice), ("more", more)))):
-            _save(folder, f"context-{name}-{part}", values)
+            save_array(folder, f"context-{name}-{part}", values)
         second, _, different = _sums(tokens, np.ones(len(tokens), np.uint32))
-        rows = list(_split(_part(second, parts), second, different))
+        rows = list(by_part(range_part(second, parts), second, different))
         started = total[words == START].sum()
         figures = [started, total.sum(), len(words) - (started > 0), len(keys), *((number == k).sum() for k in (1, 2, 3, 4))]
         return pa.table({"part": pa.array([-1, *(r[0] for r in rows)], pa.int32()),
@@ -217,10 +157,10 @@ def count_pairs(texts: DataFrame) -> PairModel:
     def store_words(group: pa.Table) -> pa.Table:
         part = group["part"][0].as_py()
         if part < 0:
-            return pa.table({"pairs": [0], "figures": [_column(group, "before", np.int64).reshape(-1, 8).sum(0)]})
-        words, _, different = _sums(_column(group, "word", np.uint64), _column(group, "before", np.uint32))
-        _save(folder, f"word-hash-{part}", words)
-        _save(folder, f"word-before-{part}", different)
+            return pa.table({"pairs": [0], "figures": [unpacked(group, "before", np.int64).reshape(-1, 8).sum(0)]})
+        words, _, different = _sums(unpacked(group, "word", np.uint64), unpacked(group, "before", np.uint32))
+        save_array(folder, f"word-hash-{part}", words)
+        save_array(folder, f"word-before-{part}", different)
         return pa.table({"pairs": [1], "figures": [np.asarray([(different == k).sum() for k in (1, 2, 3, 4)]
                                                               + [len(words), 0, 0, 0], np.int64)]})
 
@@ -233,11 +173,11 @@ def count_pairs(texts: DataFrame) -> PairModel:
         figures[row.pairs] += np.asarray(row.figures)
     documents, tokens, words, pairs = (int(x) for x in figures[0][:4])
     if not documents:
-        return PairModel(folder, parts)
+        return PairModel(MappedArrays(folder), parts)
     discounts = _discounts(figures[1][:4])
     once, twice = int(figures[1][0]), int(figures[1][1])
     spare = (discounts[1] * once + discounts[2] * twice + discounts[3] * (int(figures[1][4]) - once - twice)) / pairs
-    return PairModel(folder, parts, documents, tokens, words + 1, pairs, _discounts(figures[0][4:]), discounts, spare)
+    return PairModel(MappedArrays(folder), parts, documents, tokens, words + 1, pairs, _discounts(figures[0][4:]), discounts, spare)
 
 
 def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:

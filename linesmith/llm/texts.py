@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -141,6 +141,6 @@ def windows(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarr
     return mix(hashes[at]), at
 
 
-def text_rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Only the id and the text, under fixed names, so that other columns cannot clash."""
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+def text_rows(docs: DataFrame, doc_id: str, text: str, *more: Column) -> DataFrame:
+    """Only the id, the text and columns asked for, under fixed names, so that others cannot clash."""
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"), *more)
