@@ -18,7 +18,7 @@ from linesmith.llm.texts import mix, slices
 from linesmith.session import fresh_output_dir
 
 #: Text whose hashes go to one part of an index, and hashes that a task holds before it passes them on.
-PART_BYTES = 96 << 20
+PART_BYTES = 24 << 20
 _HELD_HASHES = 3_000_000
 
 

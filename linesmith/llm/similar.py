@@ -5,7 +5,7 @@ at least 75 % of its own shingles with the other, and a part of the shingles wit
 lowest hashes. So most texts drop out first: too few of their low shingles occur in
 any different text. The sets of the others are stored as arrays in the shared folder.
 
-Texts that share one of their lowest shingles meet in the group of the first text that has
+Texts that share one of their rarer low shingles meet in the group of the first text that has
 it. There an inverted index of the group is searched by DivideSkip: the short lists
 of the wanted shingles are merged, texts that occur often enough in them are looked up in the
 long lists by binary search, and those that reach the required overlap are linked.
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from linesmith.llm.arrays import MappedArrays, array_folder, save_array, shared_hashes
 from linesmith.llm.components import connected
@@ -65,14 +65,14 @@ def required(size: int, percent: int = PERCENT) -> int:
     return -(-size * percent // 100)
 
 
-def shared_at_least(size: int) -> int:
-    """How many of its low shingles a set of this size at least shares with any set that is alike."""
-    return max(1, required(size) // 12)
+def low_overlap(size: int) -> int:
+    """How many shingles two alike sets of at least this size have in common among their low ones."""
+    return max(1, size // 12, min(size // 4, 16))
 
 
-def low_shingles(shingles: np.ndarray, shared: int) -> np.ndarray:
-    """The shingles with the lowest hashes, so many that two alike sets have ``shared`` of these in common."""
-    return shingles[:len(shingles) - required(len(shingles)) + shared]
+def low_shingles(shingles: np.ndarray) -> np.ndarray:
+    """The shingles with the lowest hashes, so many that ``low_overlap`` holds."""
+    return shingles[:len(shingles) - required(len(shingles)) + low_overlap(len(shingles))]
 
 
 class InvertedIndex:
@@ -99,7 +99,7 @@ class InvertedIndex:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         lengths = self.bounds[at + 1] - self.bounds[at]
         order = at[np.argsort(lengths, kind="stable")]
-        probed = min(least - 1, int(least / (0.01 * np.log2(lengths.max() + 1) + 1)))
+        probed = min(least - 1, int(least / (np.log2(lengths.max() + 1) + 1)))
         short, long = order[:len(order) - probed], order[len(order) - probed:]
         merged = np.concatenate([self.texts[self.bounds[k]:self.bounds[k + 1]] for k in short])
         counts = np.bincount(merged, minlength=len(self.sizes))
@@ -123,7 +123,7 @@ def _measure(docs: DataFrame, folder: str) -> DataFrame:
     which of its lowest shingles other texts share."""
     def low_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         sets = [s for s in shingle_sets(batch.column("text")) if len(s)]
-        low = [low_shingles(s, max(1, len(s) // 12)) for s in sets]
+        low = [low_shingles(s) for s in sets]
         owners = np.repeat(np.asarray([set_hash(s) for s in sets], np.int64), [len(x) for x in low])
         return np.concatenate([np.zeros(0, np.uint64), *low]), owners
 
@@ -148,15 +148,14 @@ def _measure(docs: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for piece in slices(batch, "text"):
                 sets = list(shingle_sets(piece.column("text")))
-                low = [low_shingles(s, max(1, len(s) // 12)) for s in sets]
+                low = [low_shingles(s) for s in sets]
                 known = np.split(shared.found(np.concatenate([np.zeros(0, np.uint64), *low])), np.cumsum([len(x) for x in low]))
                 at, shown = np.full(len(sets), -1), []
                 for k, (own, lowest, there) in enumerate(zip(sets, low, known)):
-                    if len(own) and there.sum() >= shared_at_least(len(own)):
+                    if len(own) and there.sum() >= low_overlap(required(len(own))):
                         at[k] = sum(map(len, held))
                         held.append(own)
-                        first = len(own) - required(len(own)) + 1
-                        shown.append(lowest[:first][there[:first]].view(np.int64))
+                        shown.append(lowest[there].view(np.int64))
                     else:
                         shown.append(None)
                 rows.append((piece.column("doc_id"), np.asarray([len(s) for s in sets]), np.asarray([set_hash(s) for s in sets]),
@@ -201,6 +200,21 @@ def _search(rows: DataFrame, folder: str) -> DataFrame:
     return rows.repartition("group", "block").sortWithinPartitions(*keys, "set_hash").mapInArrow(find, "a long, b long")
 
 
+def rare_shingles(nodes: DataFrame) -> DataFrame:
+    """``set_hash`` and ``shingle`` for the low shingles of each set without its most frequent ones.
+
+    Alike sets share several low shingles. If each set leaves out fewer than that, and always the most
+    frequent, the rarest one that they share stays in both. So common passages bring few texts together.
+    """
+    every = nodes.select("set_hash", "n_shingles", F.explode("low").alias("shingle"))
+    frequent = every.groupBy("shingle").agg(F.count("*").alias("texts"))
+    place = F.row_number().over(Window.partitionBy("set_hash").orderBy(F.desc("texts"), "shingle"))
+    least = F.ceil(F.col("n_shingles") * PERCENT / 100)
+    shared = F.greatest(F.lit(1), F.floor(least / 12), F.least(F.floor(least / 4), F.lit(16)))
+    return (every.join(frequent.where("texts > 1"), "shingle").withColumn("place", place)
+            .where(F.col("place") >= shared).select("set_hash", "shingle"))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) of every document."""
     docs = text_rows(docs, "doc_id", "text")
@@ -209,7 +223,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     place = ["set_hash", "file", "at", "n_shingles"]
     nodes = sets.where("low is not null").dropDuplicates(["set_hash"])
     nodes = stored(nodes.select(*place, "low"), "distinct-sets")
-    postings = nodes.select("set_hash", F.explode("low").alias("shingle"))
+    postings = rare_shingles(nodes)
     firsts = postings.groupBy("shingle").agg(F.min("set_hash").alias("group"), F.max("set_hash").alias("last"))
     members = postings.join(firsts.where("group != last"), "shingle").where("set_hash != group").select("group", "set_hash").distinct()
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
