@@ -197,7 +197,8 @@ def _search(rows: DataFrame, folder: str) -> DataFrame:
 
     keys = ["group", "block", "wanted"]
     rows = rows.select(*keys, "set_hash", "file", "at", "n_shingles", "component")
-    return rows.repartition("group", "block").sortWithinPartitions(*keys, "set_hash").mapInArrow(find, "a long, b long")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes, much work: don't coalesce
+    return rows.repartition(tasks, "group", "block").sortWithinPartitions(*keys, "set_hash").mapInArrow(find, "a long, b long")
 
 
 def rare_shingles(nodes: DataFrame) -> DataFrame:
