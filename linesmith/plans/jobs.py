@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from linesmith.operators import route_by_value, secondary_sort
 from linesmith.plans import records, scores, stocks, weather
-from linesmith.plans.inputs import classified
+from linesmith.plans.inputs import PARSERS, classified
 from linesmith.sinks import write_parquet, write_text_lines
 from linesmith.sinks.versions import latest_version, mark_done, new_version
-from linesmith.sources.lines import HEADER, REJECTED, VALID, valid_rows
+from linesmith.sources.lines import HEADER, LINE_SCHEMA, REJECTED, VALID, valid_rows
 from linesmith.sources.scores import SCORE_COLUMNS
 from linesmith.sources.stocks import (
     COMPANY_COLUMNS,
@@ -55,14 +55,25 @@ def write_classified(lines: DataFrame, typed_columns: list[str], path: str) -> N
     write_parquet(rows, path, "snappy", partition_by=["outcome"])
 
 
+def _read_outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """One side of a table written by ``write_classified``; no rows when nothing had that outcome.
+
+    ``path`` ends in the line table's name, whose parser gives the schema: an
+    empty side has no files to read it from.
+    """
+    table = path.rstrip("/").rsplit("/", 1)[1]
+    schema = PARSERS[table](spark.createDataFrame([], LINE_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(path).where(F.col("outcome") == outcome)
+
+
 def read_typed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Typed rows of a table written by ``write_classified``."""
-    return spark.read.parquet(f"{path}/outcome={VALID}").select(*columns)
+    return _read_outcome(spark, path, VALID).select(*columns)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected lines (raw text and reason) of a table written by ``write_classified``."""
-    return spark.read.parquet(f"{path}/outcome={REJECTED}").select(*QUARANTINE_COLUMNS)
+    return _read_outcome(spark, path, REJECTED).select(*QUARANTINE_COLUMNS)
 
 
 class RejectedLinesError(ValueError):

@@ -21,27 +21,6 @@ from linesmith.sources.stocks import (
     classify_company_lines,
 )
 
-# Dividends are summed as exact decimals (their text has few decimals), so a
-# mean or total does not depend on the order in which rows are added.
-EXACT_SUM_TYPE = "decimal(38,10)"
-
-
-def exact_sum(col: str) -> list:
-    """Aggregates for an order-independent sum of a double column: [exact, fits, fallback].
-
-    ``exact`` sums the values as decimals; ``fits`` counts the values that
-    converted; ``fallback`` is the plain double sum, used for a group where
-    some value is too large for the decimal type (see ``summed``).
-    """
-    as_decimal = F.col(col).try_cast(EXACT_SUM_TYPE)
-    return [F.try_sum(as_decimal).alias(f"_{col}_exact"), F.count(as_decimal).alias(f"_{col}_fits"),
-            F.sum(col).alias(f"_{col}_double"), F.count(col).alias(f"_{col}_n")]
-
-
-def summed(col: str):
-    """The sum from ``exact_sum`` aggregates: exact when every value fit, else the double sum."""
-    exact, fits, double, n = (F.col(f"_{col}_{k}") for k in ("exact", "fits", "double", "n"))
-    return F.when((fits == n) & exact.isNotNull(), exact.cast("double")).otherwise(double)
 # Printed in place of a missing extreme or mean in the report lines.
 MISSING_MAX_TEXT = "0.0"
 MISSING_MIN_TEXT = "1.7976931348623157E308"
@@ -140,14 +119,10 @@ def yearly_report(prices: DataFrame, dividends: DataFrame, names: DataFrame) ->
         "price": prices.select("symbol", F.year("trade_date").alias("year"), "high", "low"),
         "dividend": dividends.select("symbol", F.year("pay_date").alias("year"), "dividend"),
     })
-    totals = unioned.groupBy("symbol", "year").agg(
+    report = unioned.groupBy("symbol", "year").agg(
         F.max("high").alias("max_price"),
         F.min("low").alias("min_price"),
-        *exact_sum("dividend"),
-    )
-    report = totals.select(
-        "symbol", "year", "max_price", "min_price",
-        F.try_divide(summed("dividend"), F.col("_dividend_n")).alias("avg_dividend"),
+        F.avg("dividend").alias("avg_dividend"),
     )
     joined = report.join(names, trim_control(report["symbol"]) == names["symbol"], "left")
     return joined.select(report["symbol"], report["year"].cast("int").alias("year"),
@@ -232,8 +207,7 @@ def stock_yearly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return (upsert_daily_prices(spark, base_dir)
             .groupBy("symbol", F.year("trade_date").alias("year"))
             .agg(F.count(F.lit(1)).alias("trading_days"),
-                 # A sum beyond 64 bits yields null for that group instead of failing the job.
-                 F.try_sum("volume").cast("bigint").alias("total_volume"),
+                 F.sum("volume").alias("total_volume"),
                  F.min("trade_date").alias("first_date"),
                  F.max("trade_date").alias("last_date")))
 
@@ -271,10 +245,8 @@ def stock_yearly_dividend_summary(spark: SparkSession, base_dir: str) -> DataFra
     """Dividend payments, total and largest per symbol and year."""
     d = dividend_rows(spark, base_dir)
     return (d.groupBy("symbol", F.year("pay_date").alias("year"))
-            .agg(F.count(F.lit(1)).alias("payments"), *exact_sum("dividend"),
-                 F.max("dividend").alias("max_dividend"))
-            .select("symbol", "year", "payments", summed("dividend").alias("total_dividend"),
-                    "max_dividend"))
+            .agg(F.count(F.lit(1)).alias("payments"), F.sum("dividend").alias("total_dividend"),
+                 F.max("dividend").alias("max_dividend")))
 
 
 def top_range_symbols_per_year(spark: SparkSession, base_dir: str,

@@ -77,11 +77,11 @@ WITH u AS (
   SELECT symbol, CAST(year(pay_date) AS INTEGER), NULL, NULL, dividend FROM ({_DIVIDENDS})
 ), agg AS (
   SELECT symbol, year, max(high) AS max_price, min(low) AS min_price,
-         sum(CAST(dividend AS DECIMAL(38,10))) AS s, count(dividend) AS n
+         avg(dividend) AS avg_dividend
   FROM u GROUP BY symbol, year
 ), names AS ({COMPANY_NAME_LOOKUP_SQL})
 SELECT agg.symbol, agg.year, names.company_name, max_price, min_price,
-       CASE WHEN n > 0 THEN CAST(s AS DOUBLE) / n END AS avg_dividend
+       avg_dividend
 FROM agg LEFT JOIN names ON {trim_control_sql('agg.symbol')} = names.symbol"""
 
 UPSERT_DAILY_PRICES_SQL = f"""
@@ -115,7 +115,7 @@ FROM ({_PRICES}) GROUP BY 1, 2, 3"""
 
 STOCK_YEARLY_DIVIDEND_SUMMARY_SQL = f"""
 SELECT symbol, CAST(year(pay_date) AS INTEGER) AS year, count(*) AS payments,
-       CAST(sum(CAST(dividend AS DECIMAL(38,10))) AS DOUBLE) AS total_dividend,
+       sum(dividend) AS total_dividend,
        max(dividend) AS max_dividend
 FROM ({_DIVIDENDS}) GROUP BY 1, 2"""
 

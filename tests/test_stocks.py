@@ -208,3 +208,21 @@ def test_report_lines_read_back_to_the_report(spark):
         assert avg_text == "NaN" if row.avg_dividend is None else float(avg_text) == row.avg_dividend
         for text in (max_text, min_text, avg_text):
             assert text == "NaN" or ("." in text and "e" not in text)
+
+
+def test_small_dividends_keep_all_their_digits(spark, out_dir):
+    base = tables(spark, out_dir, price_lines={"p.csv": PRICES[:2]}, company_lines={"c.tsv": COMPANIES},
+                  dividend_lines={"d.csv": ["X,AAA,2019-03-01,0.00000000001", "X,BBB,2019-03-01,0.123456789012345"]})
+    report = {r.symbol: r.avg_dividend for r in stocks.stock_yearly_report(spark, base).where("year = 2019").collect()}
+    assert report == {"AAA": 1e-11, "BBB": 0.123456789012345}
+    totals = {r.symbol: r.total_dividend for r in stocks.stock_yearly_dividend_summary(spark, base).collect()}
+    assert totals == {"AAA": 1e-11, "BBB": 0.123456789012345}
+
+
+def test_report_job_runs_when_only_headers_arrive_for_dividends(spark, out_dir):
+    base = tables(spark, out_dir, price_lines={"p.csv": PRICES[:3]}, company_lines={"c.tsv": COMPANIES[:3]},
+                  dividend_lines={"d.csv": DIVIDENDS[:1]})
+    version = jobs.stock_report_job(spark, base, f"{out_dir}/report")
+    assert jobs.read_typed(spark, f"{version}/price_lines", ["symbol"]).count() == 2
+    assert jobs.read_typed(spark, f"{version}/dividend_lines", ["symbol"]).count() == 0
+    assert jobs.read_quarantine(spark, f"{version}/price_lines").count() == 0
