@@ -26,7 +26,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from linesmith.llm.texts import slices, text_rows
-from linesmith.llm.tokens import REMEMBERED, WordIds
+from linesmith.llm.tokens import LONGEST, REMEMBERED, WordIds
 
 SEQUENCE_TOKENS = 2048
 END_MARK = 1
@@ -51,8 +51,10 @@ class TokenizerIds(WordIds):
 
     def learn(self, texts: list[str]) -> None:
         """Encode the unknown words of several texts in one call."""
-        words = {w for text in texts for w in text.split(" ")[1:]}.difference(self)
-        words = [w for w in words if len(w) <= 100]
+        words: set[str] = set()
+        for text in texts:
+            words.update(text.split(" "))
+        words = [w for w in words.difference(self) if len(w) <= LONGEST]
         if len(self) + len(words) > REMEMBERED:
             self.clear()
         found = self.tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
