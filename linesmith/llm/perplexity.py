@@ -29,8 +29,8 @@ from linesmith.llm.texts import TextBytes, crc_remainder, mix, slices, text_rows
 
 START, END = np.uint64(0x5157), np.uint64(0xE2D)
 #: Text that one stored part stands for, and tokens that a task holds before it passes counts on.
-PART_BYTES = 32 << 20
-_HELD_TOKENS = 2_000_000
+PART_BYTES = 12 << 20
+_HELD_TOKENS = 1_500_000
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Token hashes, each text's words then its end, and the number of tokens of each text."""
