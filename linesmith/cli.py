@@ -4,7 +4,7 @@
         --input /data/in --output /data/out/report
     python -m linesmith ingest --table price_lines --input /data/in --output /data/out/prices
 
-``--input`` is a folder of ``<table>.parquet`` tables; job outputs go to a
+``--input`` is a folder of ``<table>.parquet`` tables, or of folders ``<table>`` with plain text files; job outputs go to a
 new version folder under ``--output``, whose path is printed.
 """
 
@@ -51,7 +51,7 @@ def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="linesmith", description="Run a linesmith job.")
     p.add_argument("job", choices=sorted(JOBS))
     p.add_argument("--input", required=True,
-                   help="folder of <table>.parquet tables (merge-prices: a raw price line table)")
+                   help="folder of <table>.parquet tables or <table> folders of text files (merge-prices: a raw price line table)")
     p.add_argument("--output", required=True, help="output root; each run writes a new version folder")
     p.add_argument("--table", choices=sorted(PARSERS), help="line table to ingest")
     p.add_argument("--strict", action="store_true", help="ingest: fail when any line is rejected")
@@ -59,7 +59,7 @@ def parser() -> argparse.ArgumentParser:
                    help="stock-report: separator of symbol and name in the company list (tab)")
     p.add_argument("--current", help="merge-prices: root of the merged table to merge into")
     p.add_argument("--codec", default="none", help="recompress: none, snappy or gzip")
-    p.add_argument("--files", type=int, default=records.DEFAULT_CLUSTER_FILES, help="cluster: output files")
+    p.add_argument("--files", type=int, help="cluster: most output files (by the data's size)")
     p.add_argument("--row-group-bytes", type=int, default=records.DEFAULT_ROW_GROUP_BYTES,
                    help="cluster: Parquet row-group size")
     return p

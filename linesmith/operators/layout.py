@@ -23,19 +23,23 @@ def route_by_value(df: DataFrame, column: str, num_partitions: int) -> DataFrame
     return df.repartitionById(num_partitions, F.pmod(F.col(column), F.lit(num_partitions)))
 
 
-def cluster_by_key(df: DataFrame, keys: list[str], num_partitions: int) -> DataFrame:
+def cluster_by_key(df: DataFrame, keys: list[str], num_partitions: int | None = None) -> DataFrame:
     """Range-partition on ``keys`` and sort within partitions.
 
+    Without ``num_partitions`` there are as many as the session's shuffles
+    have, and adaptive execution joins small neighbours by their measured size.
+
     All rows of a key land in one partition, in one contiguous run, and runs
     are in ascending key order (nulls first) within and across partitions.
     """
-    return df.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys)
+    numbered = [num_partitions] if num_partitions else []
+    return df.repartitionByRange(*numbered, *keys).sortWithinPartitions(*keys)
 
 
 def secondary_sort(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """Rows of each key together in one partition, ordered within the key by ``order``.
+    """Rows in order of ``keys``, and of ``order`` within a key, within and across partitions.
 
-    One shuffle on the keys; the sort within partitions spills to disk, so a
-    key with very many rows needs no more memory than any other.
+    One shuffle by range of all these columns, so a key with very many rows
+    is spread over neighbouring partitions instead of filling one task.
     """
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)

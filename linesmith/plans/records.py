@@ -6,6 +6,8 @@ Re-delivered records are exact copies sharing a record_id.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,7 @@ from linesmith.sinks import normalize_codec, read_exact_csv, write_exact_csv, wr
 from linesmith.sources.lines import table_path
 
 CLUSTER_KEYS = ["field1", "field2"]
-DEFAULT_CLUSTER_FILES = 8
-DEFAULT_ROW_GROUP_BYTES = 1 << 20
+DEFAULT_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_records(spark: SparkSession, path: str, recursive: bool = False,
@@ -39,6 +40,18 @@ def scan_keyed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_records(spark, table_path(base_dir, "keyed_records"))
 
 
+def combine_deliveries(spark: SparkSession, paths: list[str], out_dir: str, codec: str = "snappy") -> DataFrame:
+    """Parquet deliveries written under different schemas as one table, written and read back.
+
+    Columns and fields of structs are matched by name; where a delivery lacks
+    one, it is null.  Numbers take the wider type.  The columns are in the
+    order of the delivery that has most of them.
+    """
+    parts = sorted((read_records(spark, p) for p in paths), key=lambda df: (-len(df.columns), df.schema.json()))
+    write_parquet(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), out_dir, codec)
+    return read_records(spark, out_dir)
+
+
 def dedupe_records(records: DataFrame) -> DataFrame:
     """One row per record_id (copies are identical), combined map-side."""
     return records.dropDuplicates(["record_id"])
@@ -96,12 +109,12 @@ def parquet_recompress(spark: SparkSession, base_dir: str, codec: str = "none")
 
 
 def cluster_records(spark: SparkSession, records: DataFrame, out_dir: str,
-                    num_files: int = DEFAULT_CLUSTER_FILES,
+                    num_files: int | None = None,
                     row_group_bytes: int = DEFAULT_ROW_GROUP_BYTES, codec: str = "snappy") -> DataFrame:
     """Rewrite records so that each (field1, field2) key is one contiguous run in one file.
 
-    Range partitioning on the typed keys gives at most ``num_files`` files,
-    each holding a contiguous key range in ascending order (nulls first);
+    Range partitioning on the typed keys gives at most ``num_files`` files (by
+    default as many as the data's size calls for), each holding a contiguous key range in ascending order (nulls first);
     every row and column is kept.
     """
     clustered = cluster_by_key(records, CLUSTER_KEYS, num_files)
@@ -109,7 +122,7 @@ def cluster_records(spark: SparkSession, records: DataFrame, out_dir: str,
     return read_records(spark, out_dir)
 
 
-def parquet_cluster(spark: SparkSession, base_dir: str, num_files: int = DEFAULT_CLUSTER_FILES,
+def parquet_cluster(spark: SparkSession, base_dir: str, num_files: int | None = None,
                     row_group_bytes: int = DEFAULT_ROW_GROUP_BYTES) -> DataFrame:
     """The keyed records rewritten with each (field1, field2) key contiguous in one file, read back."""
     return cluster_records(spark, scan_keyed_records(spark, base_dir),

@@ -7,12 +7,14 @@ control characters trimmed; the last valid company line of a symbol wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesmith.functions import java_double_text, trim_control
 from linesmith.operators import first_per_group, tagged_union, top_k_per_group
 from linesmith.plans.inputs import classified
+from linesmith.session import fresh_output_dir
+from linesmith.sinks import write_parquet
 from linesmith.sources.lines import read_line_table, rejected_rows, valid_rows
 from linesmith.sources.stocks import (
     COMPANY_COLUMNS,
@@ -135,6 +137,22 @@ def stock_yearly_report(spark: SparkSession, base_dir: str, company_delimiter: s
                          company_name_lookup(spark, base_dir, company_delimiter))
 
 
+def stock_yearly_report_by_year(spark: SparkSession, base_dir: str, years: list[int] | None = None) -> DataFrame:
+    """The yearly report written to a folder for each year, and the folders of ``years`` (or all) read back.
+
+    ``folder`` names the folder of the row.  Every run writes to a place of
+    its own, so nothing of an earlier run is ever read.
+    """
+    report = stock_yearly_report(spark, base_dir)
+    place = fresh_output_dir(spark, "stock_yearly_report")
+    write_parquet(report.repartitionByRange("year", "symbol"), place, "snappy", partition_by=["year"])
+    written = spark.read.schema(report.schema).parquet(place)
+    if years is not None:
+        written = written.where(F.col("year").isin(list(years)))
+    return written.select("symbol", "year", F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder"),
+                          "company_name", "max_price", "min_price", "avg_dividend")
+
+
 def report_lines(report: DataFrame) -> DataFrame:
     """The labelled text line of each report row (missing values as the format prints them)."""
     name = F.coalesce(F.col("company_name"), F.lit("null"))
@@ -161,16 +179,18 @@ UPSERT_COLUMNS = ["symbol", "trade_date", "exchange", "open", "high", "low", "cl
 _VERSION_ORDER = ["arrived_at", "file_name", "line_no"]
 
 
-def latest_daily_prices(prices: DataFrame) -> DataFrame:
+def latest_daily_prices(prices: DataFrame, values: list[str] | None = None) -> DataFrame:
     """One row per (trimmed symbol, trade_date): the latest delivered version.
 
-    Latest means largest arrived_at, then file_name, then line_no.  Keeps the
-    provenance columns so that the result can be merged with later files;
-    merging is associative and idempotent because the winner of a key only
-    depends on the set of versions seen.
+    Latest means largest arrived_at, then file_name, then line_no.  ``values``
+    are the columns wanted beside the key; only they are shuffled.  By default
+    all are kept, with the provenance columns, so that the result can be
+    merged with later files; merging is associative and idempotent because
+    the winner of a key only depends on the set of versions seen.
     """
     keyed = prices.withColumn("symbol", trim_control("symbol"))
-    values = [c for c in UPSERT_COLUMNS if c not in ("symbol", "trade_date")] + _VERSION_ORDER
+    if values is None:
+        values = [c for c in UPSERT_COLUMNS if c not in ("symbol", "trade_date")] + _VERSION_ORDER
     return first_per_group(keyed, ["symbol", "trade_date"],
                            [F.col(c) for c in _VERSION_ORDER], values, largest=True)
 
@@ -199,12 +219,12 @@ def daily_prices_with_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_daily_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per symbol and trading day; later deliveries replace earlier ones."""
-    return daily_prices_with_versions(spark, base_dir).select(*UPSERT_COLUMNS)
+    return latest_daily_prices(price_rows(spark, base_dir), UPSERT_COLUMNS[2:]).select(*UPSERT_COLUMNS)
 
 
 def stock_yearly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trading days, total volume and first and last date per symbol and year."""
-    return (upsert_daily_prices(spark, base_dir)
+    return (latest_daily_prices(price_rows(spark, base_dir), ["volume"])
             .groupBy("symbol", F.year("trade_date").alias("year"))
             .agg(F.count(F.lit(1)).alias("trading_days"),
                  F.sum("volume").alias("total_volume"),
@@ -214,7 +234,7 @@ def stock_yearly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def peak_volume_day_per_symbol_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """The largest-volume trading day per symbol and year (earliest on ties)."""
-    days = upsert_daily_prices(spark, base_dir).withColumn("year", F.year("trade_date"))
+    days = latest_daily_prices(price_rows(spark, base_dir), ["volume", "close"]).withColumn("year", F.year("trade_date"))
     # Largest volume, then earliest date: maximise (volume, -day number).
     return first_per_group(days, ["symbol", "year"],
                            [F.col("volume"), -F.unix_date("trade_date")],
@@ -223,7 +243,7 @@ def peak_volume_day_per_symbol_year(spark: SparkSession, base_dir: str) -> DataF
 
 def symbol_year_close_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closing prices of each (symbol, year) in date order; one entry per trading day."""
-    days = upsert_daily_prices(spark, base_dir)
+    days = latest_daily_prices(price_rows(spark, base_dir), ["close"])
     ordered = F.sort_array(F.collect_list(F.struct("trade_date", "close")))
     return (days.groupBy("symbol", F.year("trade_date").alias("year"))
             .agg(ordered.alias("_days"))
@@ -231,8 +251,52 @@ def symbol_year_close_lists(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.transform("_days", lambda d: d["close"]).alias("closes")))
 
 
+def symbol_year_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Growth, volatility and deepest fall of each symbol's adjusted close per year.
+
+    Growth compares the year's last value with the last one before the year,
+    or with the year's first for a new symbol.  Volatility is the sample
+    standard deviation of the daily returns, and the deepest fall the lowest
+    ratio of a value to the year's highest so far.  A day has one merged row,
+    so a symbol's window never holds more rows than there were trading days.
+    """
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    so_far = Window.partitionBy("symbol", "year").orderBy("trade_date")
+    value = F.col("adj_close")
+    days = (latest_daily_prices(price_rows(spark, base_dir), ["adj_close"]).where(value > 0)
+            .withColumn("year", F.year("trade_date"))
+            .withColumn("before", F.lag("adj_close").over(by_date))
+            .withColumn("fall", value / F.max("adj_close").over(so_far)))
+    first = F.min_by(F.coalesce("before", "adj_close"), "trade_date")
+    return days.groupBy("symbol", "year").agg(
+        F.count(F.lit(1)).alias("days"),
+        (F.max_by("adj_close", "trade_date") / first).alias("growth"),
+        F.stddev_samp(value / F.col("before") - 1).alias("volatility"),
+        F.min("fall").alias("deepest_fall"))
+
+
 # ---- other price and dividend reports ---------------------------------------
 
+def dividend_yield_at_payment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each dividend payment with the last close known on its day, and the yield.
+
+    The close is looked up once per (symbol, day) with a payment, by a window
+    over the symbol's merged trading days and payment days; repeated payments
+    are joined to that afterwards, so they never fill a window.
+    """
+    paid = dividend_rows(spark, base_dir).withColumn("symbol", trim_control("symbol"))
+    closes = latest_daily_prices(price_rows(spark, base_dir), ["close"]).select(
+        "symbol", F.col("trade_date").alias("pay_date"), F.struct("trade_date", "close").alias("price"))
+    asked = paid.select("symbol", "pay_date").distinct().withColumn("asked", F.lit(True))
+    until = Window.partitionBy("symbol").orderBy("pay_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = (closes.unionByName(asked, allowMissingColumns=True)
+             .withColumn("price", F.last("price", ignorenulls=True).over(until))
+             .where("asked").select("symbol", "pay_date", "price"))
+    return paid.join(known, ["symbol", "pay_date"], "left").select(
+        "line_id", "symbol", "pay_date", "dividend", F.col("price.trade_date").alias("price_date"), "price.close",
+        F.when(F.col("price.close") > 0, F.col("dividend") / F.col("price.close")).alias("dividend_yield"))
+
+
 def stock_monthly_high_low(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest high, lowest low and row count per symbol and calendar month."""
     p = price_rows(spark, base_dir)

@@ -84,6 +84,10 @@ SELECT agg.symbol, agg.year, names.company_name, max_price, min_price,
        avg_dividend
 FROM agg LEFT JOIN names ON {trim_control_sql('agg.symbol')} = names.symbol"""
 
+STOCK_YEARLY_REPORT_BY_YEAR_SQL = f"""
+SELECT symbol, year, 'year=' || year AS folder, company_name, max_price, min_price, avg_dividend
+FROM ({STOCK_YEARLY_REPORT_SQL})"""
+
 UPSERT_DAILY_PRICES_SQL = f"""
 SELECT {trim_control_sql('symbol')} AS symbol, trade_date, exchange, open, high, low, close, volume,
        adj_close, line_id
@@ -108,6 +112,27 @@ SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year, CAST(count(*) AS INTEG
        list(close ORDER BY trade_date) AS closes
 FROM ({UPSERT_DAILY_PRICES_SQL}) GROUP BY 1, 2"""
 
+SYMBOL_YEAR_PERFORMANCE_SQL = f"""
+WITH days AS (
+  SELECT symbol, trade_date, CAST(year(trade_date) AS INTEGER) AS year, adj_close,
+         lag(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date) AS before
+  FROM ({UPSERT_DAILY_PRICES_SQL}) WHERE adj_close > 0
+), falls AS (
+  SELECT *, adj_close / max(adj_close) OVER (PARTITION BY symbol, year ORDER BY trade_date) AS fall FROM days
+)
+SELECT symbol, year, count(*) AS days,
+       arg_max(adj_close, trade_date) / arg_min(coalesce(before, adj_close), trade_date) AS growth,
+       stddev_samp(adj_close / before - 1) AS volatility, min(fall) AS deepest_fall
+FROM falls GROUP BY symbol, year"""
+
+DIVIDEND_YIELD_AT_PAYMENT_SQL = f"""
+WITH paid AS (
+  SELECT line_id, {trim_control_sql('symbol')} AS symbol, pay_date, dividend FROM ({_DIVIDENDS})
+), closes AS (SELECT symbol, trade_date, close FROM ({UPSERT_DAILY_PRICES_SQL}))
+SELECT line_id, paid.symbol, pay_date, dividend, trade_date AS price_date, close,
+       CASE WHEN close > 0 THEN dividend / close END AS dividend_yield
+FROM paid ASOF LEFT JOIN closes ON paid.symbol = closes.symbol AND paid.pay_date >= closes.trade_date"""
+
 STOCK_MONTHLY_HIGH_LOW_SQL = f"""
 SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year, CAST(month(trade_date) AS INTEGER) AS month,
        max(high) AS max_high, min(low) AS min_low, count(*) AS price_rows

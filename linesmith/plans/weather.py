@@ -7,7 +7,7 @@ raw character ranges of the line.  Temperatures are tenths of a degree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesmith.operators import (
@@ -99,12 +99,12 @@ def monthly_temperature_positions(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def monthly_observations_secondary_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every counted observation, each month's rows together in one partition, coldest first.
+    """Every counted observation by month, coldest first.
 
-    One shuffle on the month; rows are sorted within partitions by
-    (year_month, temperature, line_id), so a consumer can stream a month in
-    temperature order.  The sort spills, so a large month needs no more
-    memory than a small one.
+    Rows are in (year_month, temperature, line_id) order within and across
+    partitions, so a consumer can stream a month in temperature order.  A
+    large month spans several neighbouring partitions, each sorted by a task
+    of its own.
     """
     obs = counted_observations(spark, base_dir).select("year_month", "temperature", "station_id",
                                                         "obs_date", "obs_time", "line_id")
@@ -131,16 +131,36 @@ def late_station_lines(spark: SparkSession, base_dir: str,
 def repeated_station_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact line texts delivered at least twice, with copies and distinct files.
 
-    Counted per (text, file) first, so copies within a file are combined
-    map-side before the text is shuffled.
+    Texts are counted by a 64-bit hash first.  Only lines whose hash occurs
+    again are then grouped, by their exact text, so lines that were delivered
+    once never take part in that shuffle.
     """
-    lines = read_line_table(spark, base_dir, "station_lines")
-    per_file = lines.groupBy("line", "file_name").agg(F.count(F.lit(1)).alias("_n"))
+    lines = read_line_table(spark, base_dir, "station_lines").select(
+        "line", "file_name", F.xxhash64("line").alias("_hash"))
+    again = lines.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    per_file = lines.join(again, "_hash", "left_semi").groupBy("line", "file_name").agg(F.count(F.lit(1)).alias("_n"))
     return (per_file.groupBy("line")
             .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("files"))
             .where(F.col("copies") >= 2))
 
 
+def monthly_temperature_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each station's monthly mean lies from its normal for that calendar month.
+
+    The normal is the mean of the station's monthly means over the years.
+    Lines delivered again count once; they are told apart by a 256-bit digest,
+    which is shorter to shuffle than the line.
+    """
+    once = (valid_rows(classified(spark, base_dir, "station_lines"), ["station_id", "year_month", "temperature", "line"])
+            .where(F.col("temperature").isNotNull())
+            .select("station_id", "year_month", "temperature", F.unhex(F.sha2("line", 256)).alias("_text")).distinct())
+    same_month = Window.partitionBy("station_id", F.right("year_month", F.lit(2)))
+    return (once.groupBy("station_id", "year_month").agg(F.avg("temperature").alias("month_mean"))
+            .withColumn("years", F.count(F.lit(1)).over(same_month))
+            .withColumn("normal_mean", F.avg("month_mean").over(same_month))
+            .withColumn("anomaly", F.round(F.col("month_mean") - F.col("normal_mean"), 6)))
+
+
 def approx_monthly_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile temperature per month."""
     q = F.percentile_approx("temperature", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)

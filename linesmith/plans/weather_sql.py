@@ -109,3 +109,15 @@ FROM ({MONTHLY_SORTED_TEMPERATURES_SQL})"""
 READING_MONTH_EXTREMES_SQL = f"""
 SELECT year_month, min(temperature) AS min_t, max(temperature) AS max_t, count(*) AS readings
 FROM ({_KEPT}) GROUP BY 1"""
+
+MONTHLY_TEMPERATURE_ANOMALIES_SQL = f"""
+WITH once AS (
+  SELECT DISTINCT line, substr(line, 5, 11) AS station_id, year_month, raw_temp
+  FROM ({STATION_LINES_CLASSIFIED_SQL}) WHERE outcome = 'valid' AND raw_temp <> 9999
+), months AS (
+  SELECT station_id, year_month, avg(raw_temp) AS month_mean FROM once GROUP BY 1, 2
+), normals AS (
+  SELECT *, count(*) OVER w AS years, avg(month_mean) OVER w AS normal_mean
+  FROM months WINDOW w AS (PARTITION BY station_id, right(year_month, 2))
+)
+SELECT *, round(month_mean - normal_mean, 6) AS anomaly FROM normals"""

@@ -41,9 +41,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for intermediate tables and stream state.
 
     It is the folder the session names in ``spark.checkpoint.dir``; when the
-    session names none, the checkpoint folder of the Spark context, and
-    failing that a ``_linesmith`` folder inside the SQL warehouse, which the
-    checkpoint settings are then pointed at so that later calls agree.
+    session names none, the checkpoint folder of the Spark context.  A local
+    session may do without both: it uses a ``_linesmith`` folder inside its
+    SQL warehouse.  On a cluster that is an error, as the executors may not
+    see that folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -51,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
     context_dir = spark.sparkContext.getCheckpointDir()
     if context_dir:
         return context_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     fallback = f"{warehouse}/_linesmith"
     spark.sparkContext.setCheckpointDir(fallback)

@@ -31,8 +31,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_line_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """Read ``<base_dir>/<table>.parquet`` as a raw line table."""
-    return read_lines(spark, table_path(base_dir, table))
+    """The raw line table ``<base_dir>/<table>.parquet``, or the plain text files of ``<base_dir>/<table>``.
+
+    The folder of text files is read where there is no Parquet table, so every
+    job and query runs on either.  It is an error if neither exists.
+    """
+    path, folder = table_path(base_dir, table), f"{base_dir.rstrip('/')}/{table}"
+    if not _exists(spark, path) and _exists(spark, folder):
+        return read_text_files(spark, folder)
+    return read_lines(spark, path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
 class LineClassifier:
@@ -104,19 +116,20 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw text files as a line table, for inputs delivered as plain files.
 
-    One row per line (line terminators removed, including CRLF).  file_name
-    is the file's name and arrived_at its modification time.  line_no
-    increases with the position in the file but is not contiguous: it is
-    the split's start offset followed by the line's index within the split,
-    so sorting by (file_name, line_no) gives input order without ranking a
-    whole file in one task.  line_id is unique within one read.
+    One row per line, without the line feed and a carriage return before it.
+    file_name is the file's whole path, so files of one name in two folders
+    stay apart, and arrived_at its modification time.  line_no increases with
+    the position in the file but is not contiguous: it is the split's start
+    offset followed by the line's index within the split, so sorting by
+    (file_name, line_no) gives input order without ranking a whole file in
+    one task.  line_id is unique within one read.
     """
     meta = F.col("_metadata")
     within_split = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return spark.read.text(path).select(
+    return spark.read.option("lineSep", "\n").text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
-        meta["file_name"].alias("file_name"),
+        F.url_decode(F.replace(meta["file_path"], F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (meta["file_block_start"] * F.lit(1 << 20) + within_split).alias("line_no"),
         meta["file_modification_time"].alias("arrived_at"),
-        F.col("value").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )

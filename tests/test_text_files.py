@@ -12,6 +12,7 @@ def test_text_files_keep_order_and_feed_the_parsers(spark, tmp_path):
     (folder / "b.tsv").write_bytes(b"Cid\t30\tmale\t80\nDee\t19\tfemale\t70\n")
     lines = read_text_files(spark, str(folder))
     ordered = [r.line for r in lines.orderBy("file_name", "line_no").collect()]
+    assert [r.file_name.rsplit("/", 1)[1] for r in lines.select("file_name").distinct().orderBy("file_name").collect()] == ["a.tsv", "b.tsv"]
     assert ordered == ["Ann\t20\tfemale\t70", "Bob\t30\tmale\t80", "Cid\t30\tmale\t80", "Dee\t19\tfemale\t70"]
     rows = valid_rows(classify_score_lines(lines), ["line_id", "file_name", "line_no", "name", "age",
                                                      "gender", "score"])

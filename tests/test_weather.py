@@ -74,18 +74,13 @@ def test_monthly_min_job_lines(spark, stations, out_dir):
     assert lines == ["202001\t-11", "202002\t9", "202004\t-9999", "202006\t12"]
 
 
-def test_secondary_sort_keeps_each_month_together_and_ordered(spark):
+def test_secondary_sort_orders_rows_within_and_across_partitions(spark):
     from pyspark.sql import functions as F
 
     from tests.compare import data_dir
 
     df = weather.monthly_observations_secondary_sorted(spark, data_dir("sf0.01"))
     rows = df.select(F.spark_partition_id().alias("p"), "year_month", "temperature", "line_id").collect()
-    home = {}
-    last = {}
-    for r in rows:
-        assert home.setdefault(r.year_month, r.p) == r.p, "a month is split over partitions"
-        key = (r.year_month, r.temperature, r.line_id)
-        assert last.get(r.p, key) <= key, "rows are out of order within a partition"
-        last[r.p] = key
+    keys = [(r.year_month, r.temperature, r.line_id) for r in sorted(rows, key=lambda r: r.p)]
+    assert keys == sorted(keys)
     assert len(rows) == weather.counted_observations(spark, data_dir("sf0.01")).count()
