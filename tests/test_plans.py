@@ -50,7 +50,7 @@ def test_yearly_report_shuffles_once_before_the_lookup(spark):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final
-    assert "partial_max" in final and "partial_sum" in final
+    assert "partial_max" in final and "partial_avg" in final
 
 
 def test_scan_reads_only_needed_columns(spark):
