@@ -1,13 +1,18 @@
 """Secrets in texts: keys, tokens and passwords, without look-alikes.
 
-A pattern finds long runs of key characters that hold a digit. Most kinds of identifiers
-look like that, so a random forest judges each candidate by its length, the changes
+A pattern finds every value assigned to a secret's name, passwords in addresses, signed
+tokens (JWT) and long runs of key characters that hold a digit. Most kinds of identifiers look
+like the last, so a random forest judges each candidate by its length, the changes
 between kinds of characters, how much of it dictionary words cover, whether it is part of
 a path or address, and the words around it. Everything runs as built-in Spark expressions.
 
-The forest learns from labelled findings. Where none are at hand, ``evident_findings``
-labels the candidates whose form leaves no doubt: published key forms and values assigned
-to a secret's name on one side, plain numbers, addresses and ordinary words on the other.
+The forest learns from labelled findings. Where none are at hand, ``evident_label``
+labels the candidates whose form leaves no doubt: published key forms, values assigned
+to a secret's name and passwords in addresses on one side, plain numbers, addresses and ordinary
+words on the other.
+
+Code that only names a secret has none: an unquoted value that is a type, a null, a variable
+(``$TOKEN``, ``self.token``) or a call is no candidate.
 
 Defined results for odd rows: null and blank texts have no findings; rows with equal or null
 ids give findings one by one; without labels of both kinds every candidate that isn't
@@ -23,13 +28,32 @@ from pyspark.sql import Column, DataFrame, functions as F
 from linesmith.llm.storage import stored
 from linesmith.llm.texts import text_rows
 
+REPLACEMENT = "[secret]"
 _KEY = r"[A-Za-z0-9+/_\-]"
-CANDIDATE = rf"(?<!{_KEY})(?=[A-Za-z+/_\-]*+[0-9]){_KEY}{{16,}}+={{0,2}}"
-CONTEXT_CHARS = 40
 #: Names under which programs keep secrets.
-SECRET_NAMES = r"(?i)(token|secret|passw(or)?d|passwd|pwd|api.?key|access.?key|private.?key|auth|credential|bearer)"
+SECRET_NAMES = (r"(?i:token|secret|passw(?:or)?d|passphrase|passwd|pwd|api.?key|access.?key|private.?key|secret.?key"
+                r"|auth(?:orization)?|credentials?|bearer)[0-9]{0,3}")
+#: A name with its sign of assignment, perhaps with a type between them: ``"password": ``, ``token: str = ``.
+ASSIGNED = (SECRET_NAMES + r"(?![A-Za-z0-9_\-])[\"')\]]{0,3}+[ \t]*+(?::[ \t]*+[A-Za-z][\w.]*+[ \t]++=(?=[ \t])|:=|=>|={1,3}+|:(?!//))"
+            r"[ \t]*+(?:(?i:bearer|basic)[ \t]++)?+")
+_ADDRESS = r"://[^\s/:@\"'<>]*+:"
+#: What stands before a value that has a name or an address, up to the value's first character.
+_LEAD = rf"^(?:{_ADDRESS}|{ASSIGNED}[\"']?+)"
+_TEMPLATE = r"\$\{|\{\{|%\(|[a-z][a-z0-9+.\-]*+://|\[secret\]"
+_REFERENCE = (rf"{_TEMPLATE}|\$[A-Z_(]|(?:[\w.$>\-]*?{SECRET_NAMES}|(?i:null|nil|none|true|false|undefined|str|string|bytes|int|bool|boolean|any"
+              r"|number))(?![^\s,;)}\]])|[A-Za-z_][\w.]*+(?:\((?:[\"']|[^\s()]*+\)++(?![^\s,;.:]))|\[[\"'])")
+CANDIDATE = "|".join([
+    rf"{_ADDRESS}[^\s/\"'<>]+(?=@)",
+    rf"{ASSIGNED}(?:\"(?!{_TEMPLATE})(?:\\.|[^\"\\\n])++(?=\")|'(?!{_TEMPLATE})(?:\\.|[^'\\\n])++(?=')"
+    rf"|(?!{_REFERENCE})(?:(?![,;&][\w.\-]++=)[^\s\"'])+(?<![,;.)\]}}>]))",
+    rf"(?<!{_KEY})eyJ[A-Za-z0-9_\-]++(?:\.[A-Za-z0-9_\-]++){{1,4}}+",
+    # a run that ends as the name of an assigned value leaves the value to be found
+    rf"(?<!{_KEY})(?=[A-Za-z+/_\-]*+[0-9])(?={_KEY}{{16}})(?!{_KEY}*{ASSIGNED}[^\s=]){_KEY}++={{0,2}}"])
+CONTEXT_CHARS = 40
+#: Least length of a secret that is replaced in the rest of its document too.
+REPEATED_CHARS = 10
 #: Published forms of access keys.
-KEY_FORMS = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-|^sk_live_|^AIza[A-Za-z0-9_\-]{35}$"
+KEY_FORMS = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-|^sk_live_|^AIza[A-Za-z0-9_\-]{35}$|^eyJ[\w\-]+\.[\w\-]+"
 #: Words in the dictionary, the most frequent ones of the texts with candidates, and their least length.
 DICTIONARY_WORDS = 3000
 DICTIONARY_LETTERS = 4
@@ -37,14 +61,16 @@ DICTIONARY_LETTERS = 4
 TRAINING_FINDINGS = 20_000
 TREES = 30
 DEPTH = 6
-REPLACEMENT = "[secret]"
 
 FEATURES = ["length", "digits", "uppers", "lowers", "letter_digit_changes", "case_changes", "signs", "covered",
             "in_path", "named", "assigned", "quoted"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Every run that could be a secret, with its first character's place and the text on both sides."""
+    """Every value that could be a secret, with its first character's place and the text on both sides.
+
+    The text before it holds its whole name or address, however long.
+    """
     found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     gaps = F.split("text", CANDIDATE, -1)
     rows = (text_rows(docs, "doc_id", "text").where(F.col("text").rlike(CANDIDATE))
@@ -52,9 +78,14 @@ def candidates(docs: DataFrame) -> DataFrame:
     ahead = lambda i: F.aggregate(F.slice("gaps", 1, i + 1), F.lit(0), lambda n, g: n + F.char_length(g)) \
         + F.aggregate(F.slice("found", 1, i), F.lit(0), lambda n, g: n + F.char_length(g))
     spans = F.transform("found", lambda value, i: F.struct(
-        ahead(i).alias("start"), value.alias("value"), F.right(F.get("gaps", i), F.lit(CONTEXT_CHARS)).alias("before"),
+        ahead(i).alias("start"), value.alias("match"), F.right(F.get("gaps", i), F.lit(CONTEXT_CHARS)).alias("before"),
         F.left(F.get("gaps", i + 1), F.lit(CONTEXT_CHARS)).alias("after")))
-    return rows.select("doc_id", F.explode(spans).alias("span")).select("doc_id", "span.*")
+    spans = rows.select("doc_id", F.explode(spans).alias("span")).select("doc_id", "span.*")
+    lead = F.regexp_extract("match", _LEAD, 0)
+    spans = spans.withColumn("lead", F.when(lead != F.col("match"), lead).otherwise(""))
+    return spans.select("doc_id", (F.col("start") + F.char_length("lead")).alias("start"),
+                        F.substring("match", F.char_length("lead") + 1, F.char_length("match")).alias("value"),
+                        F.concat("before", "lead").alias("before"), "after")
 
 
 def frequent_words(docs: DataFrame) -> list[str]:
@@ -75,7 +106,8 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "letter_digit_changes": share("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"), "case_changes": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "signs": share(r"[+/_\-=]"), "covered": F.aggregate(runs, F.lit(0), lambda n, run: n + F.char_length(run)) / F.char_length(value),
         "in_path": before.rlike(r"[/@.\\]$") | F.col("after").rlike(r"^[@/\\]|^\.[A-Za-z]") | value.rlike("/.*/"),
-        "named": before.rlike(SECRET_NAMES + r"\W{0,6}$"), "assigned": before.rlike(r"[=:]\s*[\"']?$"), "quoted": before.rlike("[\"']$"),
+        "named": before.rlike(rf"{SECRET_NAMES}\W{{0,6}}$|{ASSIGNED}[\"']?$|{_ADDRESS}$"),
+        "assigned": before.rlike(rf"[=:]\s*[\"']?$|{ASSIGNED}[\"']?$"), "quoted": before.rlike("[\"']$"),
     }
     return found.withColumns({name: columns[name].cast("double") for name in FEATURES})
 
@@ -109,10 +141,18 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
 
 
 def redacted(docs: DataFrame, secrets: DataFrame) -> DataFrame:
-    """The documents with every secret's text replaced; all other columns stay."""
-    values = secrets.groupBy(F.col("doc_id").alias("_owner")).agg(F.collect_set("value").alias("_values"))
-    longest_first = F.array_sort("_values", lambda a, b: F.char_length(b) - F.char_length(a))
-    text = F.reduce(longest_first, F.col("text"), lambda text, value: F.replace(text, value, F.lit(REPLACEMENT)))
+    """The documents with every secret's text replaced; all other columns stay.
+
+    A value of ``REPEATED_CHARS`` or more goes wherever its document has it. A shorter one may be
+    part of ordinary words, so it goes only between the words beside which it was found.
+    """
+    value = F.struct(F.char_length("value").alias("length"), "value", "before", "after")
+    values = secrets.groupBy(F.col("doc_id").alias("_owner")).agg(F.collect_set(value).alias("_values"))
+    longest_first = F.reverse(F.array_sort("_values"))
+    placed = F.reduce(longest_first, F.col("text"), lambda text, v: F.replace(
+        text, F.concat(v["before"], v["value"], v["after"]), F.concat(v["before"], F.lit(REPLACEMENT), v["after"])))
+    text = F.reduce(F.filter(longest_first, lambda v: v["length"] >= REPEATED_CHARS), placed,
+                    lambda text, v: F.replace(text, v["value"], F.lit(REPLACEMENT)))
     joined = docs.join(values, docs["doc_id"].eqNullSafe(F.col("_owner")), "left")
     return joined.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(text)).select(*docs.columns)
 
