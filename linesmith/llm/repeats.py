@@ -61,22 +61,24 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass
 class Phrases:
-    """The phrases of some texts in order: the first and last string start, the text's number, and an id.
+    """The phrases of some texts in order: the first and last string start, the text's number, an id, and a key.
 
-    The upper half of an id comes from the trigger alone.
+    The id is a hash of the whole phrase. The key comes from the trigger alone, so it is equal
+    for all phrases that can have strings in common; its lower half is empty.
     """
 
     first: np.ndarray
     last: np.ndarray
     owner: np.ndarray
     ids: np.ndarray
+    keys: np.ndarray
 
 
 def parse(raw: TextBytes) -> Phrases:
     """Cut texts into phrases; texts shorter than a string have none."""
     size = len(raw.data)
     if size < STRING_BYTES:
-        return Phrases(*(np.zeros(0, k) for k in (np.int64, np.int64, np.int64, np.uint64)))
+        return Phrases(*(np.zeros(0, k) for k in (np.int64, np.int64, np.int64, np.uint64, np.uint64)))
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[raw.data] * powers(size)[:size], out=sums[1:])
     shift = _inverse_powers(size + 1)
@@ -93,8 +95,8 @@ def parse(raw: TextBytes) -> Phrases:
     trigger = governing[first]
     content = (sums[last + STRING_BYTES] - sums[first]) * shift[first]
     content = mix(content + (trigger - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + (last - first).astype(np.uint64))
-    upper = mix(triggers[trigger]) & np.uint64(0xFFFFFFFF00000000)
-    return Phrases(first, last, np.searchsorted(raw.offsets, first, side="right") - 1, upper | content >> np.uint64(32))
+    keys = mix(triggers[trigger]) & np.uint64(0xFFFFFFFF00000000)
+    return Phrases(first, last, np.searchsorted(raw.offsets, first, side="right") - 1, content, keys)
 
 
 def _first_of(keys: np.ndarray) -> np.ndarray:
@@ -102,12 +104,11 @@ def _first_of(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
 
 
-def first_holders(ids: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def first_holders(ids: np.ndarray, docs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Phrases whose trigger several documents have: id, smallest document, and whether the trigger has other phrases."""
-    order = np.argsort(ids)
-    ids, docs = ids[order], docs[order]
-    upper = ids >> np.uint64(32)
-    groups = _first_of(upper)
+    order = np.lexsort((ids, keys))
+    ids, docs, keys = ids[order], docs[order], keys[order]
+    groups = _first_of(keys)
     if not len(groups):
         return ids, docs, np.zeros(0, bool)
     lengths = np.diff(groups, append=len(ids))
@@ -115,8 +116,9 @@ def first_holders(ids: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nda
     different = np.repeat(ids[groups] != ids[groups + lengths - 1], lengths)
     first = _first_of(ids)
     least = np.minimum.reduceat(docs, first)
-    kept = several[first]
-    return ids[first][kept], least[kept], different[first][kept]
+    kept = np.flatnonzero(several[first])
+    kept = kept[np.argsort(ids[first[kept]])]
+    return ids[first[kept]], least[kept], different[first[kept]]
 
 
 def string_ranks(data: np.ndarray) -> np.ndarray:
@@ -156,10 +158,12 @@ def repeated_starts(ids: np.ndarray, docs: np.ndarray, lengths: np.ndarray, data
     return ids[by_id], bits[by_id]
 
 
-def _packed(parts: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    rows = list(zip(*by_part(parts, *columns))) or [[]] * (len(columns) + 1)
+def _packed(parts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part, in which every column holds its values of that part."""
+    order = np.argsort(parts, kind="stable")
+    rows = list(zip(*by_part(parts[order], *(c[order] for c in columns.values())))) or [[]] * (len(columns) + 1)
     return pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int32()), *(pa.array(r, pa.binary()) for r in rows[1:])],
-                                      ["part", "ids", "docs", "lengths", "data"][:len(rows)])
+                                      ["part", *columns])
 
 
 def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
@@ -190,27 +194,27 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
                 yield piece, raw, parse(raw)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def passed_on() -> pa.RecordBatch:
-            ids, own = (np.concatenate(c) for c in zip(*held))
+            ids, own, keys = (np.concatenate(c) for c in zip(*held))
             held.clear()
             order = np.lexsort((own, ids))
-            ids, own = ids[order], own[order]
+            ids, own, keys = ids[order], own[order], keys[order]
             ends = _first_of(ids)  # of each phrase the smallest and the largest document are enough
             ends = np.unique(np.concatenate([ends, np.append(ends[1:], len(ids)) - 1])) if len(ids) else ends
-            return _packed(range_part(ids[ends], parts), ids[ends], own[ends])
+            return _packed(range_part(keys[ends], parts), ids=ids[ends], docs=own[ends], keys=(keys[ends] >> np.uint64(32)).astype(np.uint32))
 
         for piece, _, phrases in parsed(batches):
-            held.append((phrases.ids, piece.column("doc_id").to_numpy()[phrases.owner]))
-            if sum(len(i) for i, _ in held) >= _HELD_PHRASES:
+            held.append((phrases.ids, piece.column("doc_id").to_numpy()[phrases.owner], phrases.keys))
+            if sum(len(h[0]) for h in held) >= _HELD_PHRASES:
                 yield passed_on()
         if held:
             yield passed_on()
 
     def store_phrases(group: pa.Table) -> pa.Table:
         part = group["part"][0].as_py()
-        ids, first, different = first_holders(unpacked(group, "ids", np.uint64), unpacked(group, "docs", np.int64))
+        ids, first, different = first_holders(*(unpacked(group, n, k) for n, k in (("ids", np.uint64), ("docs", np.int64), ("keys", np.uint32))))
         for name, values in (("hash", ids), ("doc", first), ("different", different), ("there", np.ones(len(ids), bool))):
             save_array(arrays.folder, f"phrase-{name}-{part}", values)
         return pa.table({"count": [len(ids)]})
@@ -218,14 +222,16 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
     def gather_dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, raw, phrases in parsed(batches):
             own = piece.column("doc_id").to_numpy()[phrases.owner]
-            different, first = arrays.look_up("phrase", parts, phrases.ids, phrases.ids, {"different": bool, "doc": np.int64})
+            different, first = arrays.look_up("phrase", parts, phrases.keys, phrases.ids, {"different": bool, "doc": np.int64})
             wanted = np.flatnonzero(different & (first == own))
             wanted = wanted[np.unique(phrases.ids[wanted], return_index=True)[1]]
+            own_parts = range_part(phrases.keys[wanted], inner_parts)
+            order = np.argsort(own_parts, kind="stable")
+            wanted, own_parts = wanted[order], own_parts[order]
             lengths = phrases.last[wanted] - phrases.first[wanted] + STRING_BYTES
             ends = np.cumsum(lengths)
             at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(phrases.first[wanted] - ends + lengths, lengths)
-            own_parts = range_part(phrases.ids[wanted], inner_parts)
-            rows = _packed(own_parts, phrases.ids[wanted], own[wanted], lengths)
+            rows = _packed(own_parts, ids=phrases.ids[wanted], docs=own[wanted], lengths=lengths)
             texts = [t for _, t in by_part(np.repeat(own_parts, lengths), raw.data[at])]
             yield rows.append_column("data", pa.array(texts, pa.binary()))
 
@@ -243,8 +249,8 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
             numbers = piece.column("doc_id").cast(pa.int64())
             known = np.asarray(numbers.is_valid())[phrases.owner]
             own = numbers.fill_null(0).to_numpy()[phrases.owner]
-            there, first = arrays.look_up("phrase", parts, phrases.ids, phrases.ids, {"there": bool, "doc": np.int64})
-            bits, = arrays.look_up("string", inner_parts, phrases.ids, phrases.ids, {"bits": np.uint64})
+            there, first = arrays.look_up("phrase", parts, phrases.keys, phrases.ids, {"there": bool, "doc": np.int64})
+            bits, = arrays.look_up("string", inner_parts, phrases.keys, phrases.ids, {"bits": np.uint64})
             earlier = there & known & (first < own)
             partly = np.flatnonzero(there & known & ~earlier & (bits > 0))
             change = np.zeros(len(raw.data) + 1, np.int64)
@@ -268,7 +274,7 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
                 ["doc_id", "n_bytes", "kept", "spans", "rest"])
 
     packed = "part int, ids binary, docs binary"
-    numbered.mapInArrow(gather, packed).groupBy("part").applyInArrow(store_phrases, "count long").agg(F.sum("count")).collect()
+    numbered.mapInArrow(gather, f"{packed}, keys binary").groupBy("part").applyInArrow(store_phrases, "count long").agg(F.sum("count")).collect()
     (numbered.mapInArrow(gather_dictionary, f"{packed}, lengths binary, data binary")
      .groupBy("part").applyInArrow(store_dictionary, "count long").agg(F.sum("count")).collect())
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("length", T.LongType())]))
