@@ -9,6 +9,8 @@ so equal strings have equal triggers, wherever they stand. That leaves little to
 2. The dictionary holds the different phrases that share a trigger, each once however often the
    corpus repeats it. They may agree in part. Sorting the suffixes of the dictionary by
    prefix doubling, to the depth of 50 bytes, brings equal strings together.
+   A template in many documents can give one trigger any number of phrases. The strings of such a crowded trigger
+   are spread by their own hashes instead, and the smallest id of each is found there.
 3. Each document is read as its row of phrases again, and takes from the dictionary which of its strings
    repeat. Phrases overlap by 49 bytes, so no string reaches over two of them.
 
@@ -36,6 +38,10 @@ _PLACE_BITS = 28
 _HELD_PHRASES = 3_000_000
 #: Parts of the dictionary for each part of the phrase index.
 _DICTIONARY_PARTS = 6
+#: Phrases from which on a trigger is crowded.
+CROWD = 20_000
+#: What is known of a trigger that several documents have.
+_DIFFERENT, _CROWDED, _SPREAD = 1, 2, 4
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _inverses = np.ones(1, np.uint64)
 
@@ -74,6 +80,13 @@ class Phrases:
     keys: np.ndarray
 
 
+def string_hashes(raw: TextBytes, starts: np.ndarray) -> np.ndarray:
+    """A hash of the string at each of some places."""
+    sums = np.zeros(len(raw.data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[raw.data] * powers(len(raw.data))[:len(raw.data)], out=sums[1:])
+    return mix((sums[starts + STRING_BYTES] - sums[starts]) * _inverse_powers(len(sums))[starts])
+
+
 def parse(raw: TextBytes) -> Phrases:
     """Cut texts into phrases; texts shorter than a string have none."""
     size = len(raw.data)
@@ -104,21 +117,56 @@ def _first_of(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
 
 
-def first_holders(ids: np.ndarray, docs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Phrases whose trigger several documents have: id, smallest document, and whether the trigger has other phrases."""
+def _ends(values: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Where each value stands with its smallest and with its largest document."""
+    order = np.lexsort((docs, values))
+    first = _first_of(values[order])
+    return order[np.unique(np.concatenate([first, np.append(first[1:], len(order)) - 1]))] if len(order) else order
+
+
+def dealt(ids: np.ndarray, docs: np.ndarray, keys: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which phrases go to their trigger's part, for how many each stands there, and which go to a part of their own hash.
+
+    Of a trigger with more than ``crowd`` phrases at most four go to its part: those with the
+    smallest and largest id and document.
+    """
+    order = np.argsort(keys, kind="stable")
+    groups = _first_of(keys[order])
+    lengths = np.diff(groups, append=len(order))
+    many = order[np.repeat(lengths > crowd, lengths)]
+    few = order[np.repeat(lengths <= crowd, lengths)]
+    speakers = many[np.union1d(_ends(keys[many], ids[many]), _ends(keys[many], docs[many]))]
+    speakers = speakers[np.argsort(keys[speakers], kind="stable")]
+    stands_for = np.ones(len(speakers), np.uint32)
+    stands_for[_first_of(keys[speakers])] = lengths[lengths > crowd]
+    return np.concatenate([few, speakers]), np.concatenate([np.ones(len(few), np.uint32), stands_for]), many
+
+
+def first_holders(ids: np.ndarray, docs: np.ndarray, keys: np.ndarray, counts: np.ndarray,
+                  crowd: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Phrases whose trigger several documents have, with the smallest document; these triggers, and what is known of them."""
     order = np.lexsort((ids, keys))
-    ids, docs, keys = ids[order], docs[order], keys[order]
+    ids, docs, keys, counts = ids[order], docs[order], keys[order], counts[order]
     groups = _first_of(keys)
     if not len(groups):
-        return ids, docs, np.zeros(0, bool)
+        return ids, docs, keys, np.zeros(0, np.uint8)
     lengths = np.diff(groups, append=len(ids))
-    several = np.repeat(np.minimum.reduceat(docs, groups) != np.maximum.reduceat(docs, groups), lengths)
-    different = np.repeat(ids[groups] != ids[groups + lengths - 1], lengths)
+    several = np.minimum.reduceat(docs, groups) != np.maximum.reduceat(docs, groups)
+    known = (ids[groups] != ids[groups + lengths - 1]) * _DIFFERENT
+    known |= (np.add.reduceat(counts, groups, dtype=np.int64) > crowd) * _CROWDED
+    known |= (np.maximum.reduceat(counts, groups) > 1) * _SPREAD
     first = _first_of(ids)
     least = np.minimum.reduceat(docs, first)
-    kept = np.flatnonzero(several[first])
+    kept = np.flatnonzero(np.repeat(several, lengths)[first])
     kept = kept[np.argsort(ids[first[kept]])]
-    return ids[first[kept]], least[kept], different[first[kept]]
+    return ids[first[kept]], least[kept], keys[groups][several], known[several].astype(np.uint8)
+
+
+def least_docs(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different hash in order, with its smallest document."""
+    order = np.argsort(hashes)
+    first = _first_of(hashes[order])
+    return hashes[order][first], np.minimum.reduceat(docs[order], first) if len(first) else docs
 
 
 def string_ranks(data: np.ndarray) -> np.ndarray:
@@ -174,11 +222,17 @@ def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
     return np.repeat(np.maximum.reduceat(gone.view(np.uint8), heads) > 0, np.diff(heads, append=len(data)))
 
 
-def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
+def _strings_of(phrases: Phrases, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each string of some phrases starts, and the phrase it is from."""
+    counts = phrases.last[some] - phrases.first[some] + 1
+    return np.arange(counts.sum()) + np.repeat(phrases.first[some] - np.cumsum(counts) + counts, counts), np.repeat(some, counts)
+
+
+def remove_repeats(docs: DataFrame, characters: bool = False, crowd: int = CROWD) -> DataFrame:
     """``doc_id``, ``n_bytes``, the ``kept`` bytes and the removed ``spans`` (start, length) of every document.
 
     The column ``rest`` holds all other columns as they were. With ``characters`` a character that loses
-    a byte goes as a whole, so that what is kept is text again.
+    a byte goes as a whole, so that what is kept is text again. ``crowd`` changes only how the work is dealt out.
     """
     rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")), F.lit(0).alias("_"))
     docs = text_rows(docs.withColumn("_rest", rest), "doc_id", "text", F.col("_rest").alias("rest"))
@@ -199,11 +253,13 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
         def passed_on() -> pa.RecordBatch:
             ids, own, keys = (np.concatenate(c) for c in zip(*held))
             held.clear()
-            order = np.lexsort((own, ids))
-            ids, own, keys = ids[order], own[order], keys[order]
-            ends = _first_of(ids)  # of each phrase the smallest and the largest document are enough
-            ends = np.unique(np.concatenate([ends, np.append(ends[1:], len(ids)) - 1])) if len(ids) else ends
-            return _packed(range_part(keys[ends], parts), ids=ids[ends], docs=own[ends], keys=(keys[ends] >> np.uint64(32)).astype(np.uint32))
+            ends = _ends(ids, own)  # of each phrase the smallest and the largest document are enough
+            ids, own, keys = ids[ends], own[ends], keys[ends]
+            together, counts, apart = dealt(ids, own, keys, max(1, crowd // 100))
+            rows = np.concatenate([together, apart])
+            return _packed(np.concatenate([range_part(keys[together], parts), parts + range_part(ids[apart], parts)]),
+                           ids=ids[rows], docs=own[rows], keys=(keys[rows] >> np.uint64(32)).astype(np.uint32),
+                           counts=np.concatenate([counts, np.ones(len(apart), np.uint32)]))
 
         for piece, _, phrases in parsed(batches):
             held.append((phrases.ids, piece.column("doc_id").to_numpy()[phrases.owner], phrases.keys))
@@ -214,17 +270,43 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
 
     def store_phrases(group: pa.Table) -> pa.Table:
         part = group["part"][0].as_py()
-        ids, first, different = first_holders(*(unpacked(group, n, k) for n, k in (("ids", np.uint64), ("docs", np.int64), ("keys", np.uint32))))
-        for name, values in (("hash", ids), ("doc", first), ("different", different), ("there", np.ones(len(ids), bool))):
-            save_array(arrays.folder, f"phrase-{name}-{part}", values)
+        ids, own = unpacked(group, "ids", np.uint64), unpacked(group, "docs", np.int64)
+        if part >= parts:
+            ids, first = least_docs(ids, own)
+        else:
+            ids, first, keys, known = first_holders(ids, own, unpacked(group, "keys", np.uint32), unpacked(group, "counts", np.uint32), crowd)
+            save_array(arrays.folder, f"trigger-hash-{part}", keys.astype(np.uint64) << np.uint64(32))
+            save_array(arrays.folder, f"trigger-known-{part}", known)
+        kind, part = ("spread", part - parts) if part >= parts else ("phrase", part)
+        for name, values in (("hash", ids), ("doc", first), ("there", np.ones(len(ids), bool))):
+            save_array(arrays.folder, f"{kind}-{name}-{part}", values)
         return pa.table({"count": [len(ids)]})
 
+    def looked_up(phrases: Phrases, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What is known of each phrase's trigger, and the smallest document that has the phrase (its own, if no other is known)."""
+        known, = arrays.look_up("trigger", parts, phrases.keys, phrases.keys, {"known": np.uint8})
+        first = own.copy()
+        for kind, some in (("phrase", slice(None)), ("spread", np.flatnonzero(known & _SPREAD))):
+            ids = phrases.ids[some]
+            there, doc = arrays.look_up(kind, parts, phrases.keys[some] if kind == "phrase" else ids, ids, {"there": bool, "doc": np.int64})
+            first[some] = np.where(there, np.minimum(doc, first[some]), first[some])
+        return known, first
+
     def gather_dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, raw, phrases in parsed(batches):
             own = piece.column("doc_id").to_numpy()[phrases.owner]
-            different, first = arrays.look_up("phrase", parts, phrases.keys, phrases.ids, {"different": bool, "doc": np.int64})
-            wanted = np.flatnonzero(different & (first == own))
+            known, first = looked_up(phrases, own)
+            wanted = np.flatnonzero((known & _DIFFERENT > 0) & (first == own))
             wanted = wanted[np.unique(phrases.ids[wanted], return_index=True)[1]]
+            crowded = known[wanted] & _CROWDED > 0
+            if crowded.any():
+                starts, phrase = _strings_of(phrases, wanted[crowded])
+                hashes, least = string_hashes(raw, starts), own[phrase]
+                ends = _ends(hashes, least)
+                strings = _packed(inner_parts + range_part(hashes[ends], inner_parts), ids=hashes[ends], docs=least[ends])
+                empty = pa.array([b""] * strings.num_rows, pa.binary())
+                yield strings.append_column("lengths", empty).append_column("data", empty)
+            wanted = wanted[~crowded]
             own_parts = range_part(phrases.keys[wanted], inner_parts)
             order = np.argsort(own_parts, kind="stable")
             wanted, own_parts = wanted[order], own_parts[order]
@@ -237,6 +319,11 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
 
     def store_dictionary(group: pa.Table) -> pa.Table:
         part = group["part"][0].as_py()
+        if part >= inner_parts:
+            hashes, least = least_docs(unpacked(group, "ids", np.uint64), unpacked(group, "docs", np.int64))
+            for name, values in (("hash", hashes), ("doc", least), ("there", np.ones(len(hashes), bool))):
+                save_array(arrays.folder, f"single-{name}-{part - inner_parts}", values)
+            return pa.table({"count": [len(hashes)]})
         columns = [unpacked(group, n, k) for n, k in (("ids", np.uint64), ("docs", np.int64), ("lengths", np.int64), ("data", np.uint8))]
         ids, bits = repeated_starts(*columns)
         first = _first_of(ids)
@@ -249,13 +336,21 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
             numbers = piece.column("doc_id").cast(pa.int64())
             known = np.asarray(numbers.is_valid())[phrases.owner]
             own = numbers.fill_null(0).to_numpy()[phrases.owner]
-            there, first = arrays.look_up("phrase", parts, phrases.keys, phrases.ids, {"there": bool, "doc": np.int64})
+            triggers, first = looked_up(phrases, own)
             bits, = arrays.look_up("string", inner_parts, phrases.keys, phrases.ids, {"bits": np.uint64})
-            earlier = there & known & (first < own)
-            partly = np.flatnonzero(there & known & ~earlier & (bits > 0))
+            earlier = known & (first < own)
+            partly = np.flatnonzero(known & ~earlier & (bits > 0))
+            crowded = np.flatnonzero(known & ~earlier & (triggers & _CROWDED > 0))
             change = np.zeros(len(raw.data) + 1, np.int64)
             np.add.at(change, phrases.first[earlier], 1)
             np.add.at(change, phrases.last[earlier] + STRING_BYTES, -1)
+            if len(crowded):
+                starts, phrase = _strings_of(phrases, crowded)
+                hashes = string_hashes(raw, starts)
+                there, least = arrays.look_up("single", inner_parts, hashes, hashes, {"there": bool, "doc": np.int64})
+                starts = starts[there & (least < own[phrase])]
+                np.add.at(change, starts, 1)
+                np.add.at(change, starts + STRING_BYTES, -1)
             for k in range(STRING_BYTES - TRIGGER_BYTES + 1):
                 starts = phrases.first[partly[bits[partly] >> np.uint64(k) & np.uint64(1) > 0]] + k
                 np.add.at(change, starts, 1)
@@ -274,7 +369,7 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
                 ["doc_id", "n_bytes", "kept", "spans", "rest"])
 
     packed = "part int, ids binary, docs binary"
-    numbered.mapInArrow(gather, f"{packed}, keys binary").groupBy("part").applyInArrow(store_phrases, "count long").agg(F.sum("count")).collect()
+    numbered.mapInArrow(gather, f"{packed}, keys binary, counts binary").groupBy("part").applyInArrow(store_phrases, "count long").agg(F.sum("count")).collect()
     (numbered.mapInArrow(gather_dictionary, f"{packed}, lengths binary, data binary")
      .groupBy("part").applyInArrow(store_dictionary, "count long").agg(F.sum("count")).collect())
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("length", T.LongType())]))
