@@ -6,13 +6,14 @@ several widths slide over the words of a text; the highest output of each filter
 anywhere in the text enters a logistic layer. Training is plain numpy on a bounded
 sample of labelled rows; scoring reads every whole text inside Arrow tasks.
 
-The score at which a text counts as toxic is calibrated by language. The language
+The score at which a text counts as toxic is calibrated by language, on every labelled row
+that the classifier wasn't fitted to. The language
 is guessed from the text's own words, never taken from a column, and the score is
 shifted so that 0.5 is the threshold in every language.
 
 Defined results for odd rows: a null or blank text gets the score of an empty text;
 rows with equal or null ids are scored one by one; without labels of both kinds
-every score is the share of toxic labels (0 when there are none).
+among the rows for training every score is the share of toxic labels (0 when there are none).
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from linesmith.llm.texts import TextBytes, crc_remainder, mix, slices, text_rows
 
-#: Bound on the labelled rows that are brought together for training and calibration.
+#: Bound on the labelled rows that are brought together for training.
 TRAINING_ROWS = 8_000
 BUCKETS = 1 << 20
 PREFIX_BYTES = (4, 5, 6, 7, 8)
@@ -41,6 +42,8 @@ LANGUAGE_BUCKETS = 1 << 16
 LANGUAGES = 64
 #: Fewer toxic or other rows of a language than this, and it takes the threshold of all languages.
 CALIBRATION_ROWS = 8
+#: Steps of the raw score in which calibration counts rows, for each unit.
+SCORE_STEPS = 50
 
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +120,7 @@ class Classifier:
 
 
 def train(texts: pa.Array, toxic: np.ndarray, languages: np.ndarray, seed: int = 11) -> Classifier:
-    """Fit on most of the rows; the others, every fifth, set the thresholds."""
+    """Fit to all of the rows; every threshold is 0 yet."""
     if len(toxic) == 0 or toxic.min() == toxic.max():
         return Classifier(base=float(toxic.mean()) if len(toxic) else 0.0)
     rng = np.random.default_rng(seed)
@@ -126,19 +129,19 @@ def train(texts: pa.Array, toxic: np.ndarray, languages: np.ndarray, seed: int =
                        shifts=np.zeros(FILTERS * len(WIDTHS), np.float32),
                        weights=rng.normal(0, 0.3, FILTERS * len(WIDTHS)).astype(np.float32),
                        bias=float(np.log(toxic.mean() / (1 - toxic.mean()))))
-    columns, counts = word_features(texts)
+    parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")  # the features of all texts at once take much memory
+    columns, counts = (np.concatenate(c, axis=-1) for c in zip(*(word_features(p.column("text")) for p in parts)))
     ends = np.cumsum(counts)
     names = np.unique(languages)
     model.language_weights = _language_weights(columns[0], np.repeat(np.searchsorted(names, languages), counts), len(names))
-    fitted = np.flatnonzero(np.arange(len(toxic)) % 5 != 4)
     steps = {name: np.full(getattr(model, name).shape, 1e-2, np.float32) for name in ("shifts", "weights")}
     steps["filters"] = [np.full(f.shape, 1e-2, np.float32) for f in model.filters]
     steps["embeddings"] = np.full(BUCKETS, 1e-2, np.float32)
     for _ in range(EPOCHS):
-        for rows in np.array_split(rng.permutation(fitted), max(1, len(fitted) // BATCH_ROWS)):
+        for rows in np.array_split(rng.permutation(len(toxic)), max(1, len(toxic) // BATCH_ROWS)):
             picked = np.concatenate([np.arange(ends[r] - counts[r], ends[r]) for r in rows])
             _step(model, steps, columns[:, picked], counts[rows], toxic[rows])
-    model.thresholds = _thresholds(model, columns, counts, toxic, np.setdiff1d(np.arange(len(toxic)), fitted), len(names))
+    model.thresholds = np.zeros(len(names))
     return model
 
 
@@ -191,47 +194,74 @@ def _adjust(values: np.ndarray, squares: np.ndarray, change: np.ndarray) -> None
     values -= (RATE / 2 * change / np.sqrt(squares)).astype(np.float32)
 
 
-def _best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the gap between two scores where the F1 measure is highest."""
-    order = np.argsort(-logits, kind="stable")
-    hits = np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())
-    best = int(np.argmax(f1))
-    below = logits[order[best + 1]] if best + 1 < len(order) else logits[order[best]] - 1
-    return float(logits[order[best]] + below) / 2
+def _best_threshold(steps: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> float:
+    """The middle of the gap between two score steps where the F1 measure is highest, from the toxic and all rows of each."""
+    steps, inverse = np.unique(-steps, return_inverse=True)
+    hits, taken = (np.cumsum(np.bincount(inverse, n)) for n in (toxic, rows))
+    best = int(np.argmax(2 * hits / (taken + hits[-1])))
+    below = steps[best + 1] if best + 1 < len(steps) else steps[best] + SCORE_STEPS
+    return float(1 - steps[best] - below) / 2 / SCORE_STEPS
 
 
-def _thresholds(model: Classifier, columns: np.ndarray, counts: np.ndarray, toxic: np.ndarray, rows: np.ndarray,
-                languages: int) -> np.ndarray:
-    """A threshold for each language that has enough toxic and other rows among ``rows``."""
-    if not len(rows) or toxic[rows].min() == toxic[rows].max():
+def thresholds(counts: np.ndarray, languages: int) -> np.ndarray:
+    """A threshold for each language that has enough toxic and other rows.
+
+    ``counts`` has a row for each language number, score step and label, with the number of texts.
+    """
+    spoken, steps, label, rows = counts.reshape(-1, 4).T
+    toxic = rows * label
+    if not 0 < toxic.sum() < rows.sum():
         return np.zeros(languages)
-    ends = np.cumsum(counts)
-    picked = np.concatenate([np.arange(ends[r] - counts[r], ends[r]) for r in rows])
-    logits = model.logits(columns[:, picked], counts[rows])
-    spoken = model.languages(columns[:, picked], counts[rows])
-    found = np.full(languages, _best_threshold(logits, toxic[rows]))
+    found = np.full(languages, _best_threshold(steps, toxic, rows))
     for language in range(languages):
         own = spoken == language
-        if min((toxic[rows][own] == kind).sum() for kind in (0, 1)) >= CALIBRATION_ROWS:
-            found[language] = _best_threshold(logits[own], toxic[rows][own])
+        if min(toxic[own].sum(), (rows - toxic)[own].sum()) >= CALIBRATION_ROWS:
+            found[language] = _best_threshold(steps[own], toxic[own], rows[own])
     return found
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Score every document (``doc_id``, ``text``).
+def learn(labelled: DataFrame) -> Classifier:
+    """Fit a classifier to a bounded sample and set its thresholds by all other rows of ``labelled``.
 
-    ``labelled`` has ``text``, ``lang`` and ``toxic`` (1 or 0); at most ``TRAINING_ROWS`` of
-    its rows, picked by a hash of the text, train the classifier.
+    One text in five is never fitted to, so that small tables have rows for the thresholds too.
     """
-    sample = (labelled.where("toxic is not null").select("text", F.coalesce("lang", F.lit("")).alias("lang"), "toxic")
-              .orderBy(F.xxhash64("text"), "toxic", "lang").limit(TRAINING_ROWS).toArrow())
+    labelled = labelled.where("toxic is not null").select("text", F.coalesce("lang", F.lit("")).alias("lang"), "toxic",
+                                                          F.xxhash64("text").alias("key"))
+    for_fitting = F.pmod("key", F.lit(5)) != 4
+    sample = labelled.where(for_fitting).orderBy("key", "toxic", "lang").limit(TRAINING_ROWS).toArrow()
     languages = np.asarray(sample["lang"].to_pylist(), dtype=object).astype(str)
     names, counts = np.unique(languages, return_counts=True)
     common = names[np.argsort(-counts, kind="stable")[:LANGUAGES]]
     texts = pa.concat_arrays(sample["text"].chunks) if len(sample) else pa.array([], pa.string())
     model = train(texts, np.asarray(sample["toxic"].to_pylist(), dtype=np.int64),
                   np.where(np.isin(languages, common), languages, ""))
+    if model.embeddings is None:
+        return model
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = word_features(part.column("text"))
+                steps = np.floor(np.clip(shared.value.logits(*words), -30, 30) * SCORE_STEPS).astype(np.int64)
+                rows, number = np.unique(np.stack([shared.value.languages(*words), steps, part.column("toxic").to_numpy()], axis=1),
+                                         axis=0, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (*rows.T, number)], ["language", "step", "toxic", "n"])
+
+    others = labelled.where(~for_fitting | (F.col("key") > sample["key"][-1].as_py()))
+    counted = (others.select("text", F.col("toxic").cast("long").alias("toxic")).mapInArrow(count, "language long, step long, toxic long, n long")
+               .groupBy("language", "step", "toxic").agg(F.sum("n")).collect())
+    model.thresholds = thresholds(np.array(counted, np.int64), len(model.thresholds))
+    return model
+
+
+def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Score every document (``doc_id``, ``text``).
+
+    ``labelled`` has ``text``, ``lang`` and ``toxic`` (1 or 0); at most ``TRAINING_ROWS`` of
+    its rows, picked by a hash of the text, train the classifier; the thresholds count all others.
+    """
+    model = learn(labelled)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = text_rows(docs, "doc_id", "text")
     schema = T.StructType([docs.schema["doc_id"], T.StructField("score", T.DoubleType())])
