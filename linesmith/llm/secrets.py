@@ -31,7 +31,7 @@ from linesmith.llm.texts import text_rows
 REPLACEMENT = "[secret]"
 _KEY = r"[A-Za-z0-9+/_\-]"
 #: Names under which programs keep secrets.
-SECRET_NAMES = (r"(?i:token|secret|passw(?:or)?d|passphrase|passwd|pwd|api.?key|access.?key|private.?key|secret.?key"
+SECRET_NAMES = (r"(?=[abcpstABCPST])(?i:token|secret|passw(?:or)?d|passphrase|passwd|pwd|api.?key|access.?key|private.?key|secret.?key"
                 r"|auth(?:orization)?|credentials?|bearer)[0-9]{0,3}")
 #: A name with its sign of assignment, perhaps with a type between them: ``"password": ``, ``token: str = ``.
 ASSIGNED = (SECRET_NAMES + r"(?![A-Za-z0-9_\-])[\"')\]]{0,3}+[ \t]*+(?::[ \t]*+[A-Za-z][\w.]*+[ \t]++=(?=[ \t])|:=|=>|={1,3}+|:(?!//))"
@@ -123,21 +123,28 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
     """One row per secret in ``docs`` (``doc_id``, ``text``): its place, value and surroundings.
 
     ``findings`` are labelled examples: ``value``, ``before``, ``after`` and ``label`` (1 for a
-    secret). Without them the evident candidates of ``docs`` are the examples.
+    secret). Without them the evident candidates of ``docs`` are the examples, and evident secrets
+    are always reported. So are published key forms in any case. Each value counts once as an example,
+    and secrets weigh as much as look-alikes, however rare they are.
     """
     dictionary = frequent_words(docs)
     rows = stored(with_features(candidates(docs), dictionary), "secret-candidates").withColumn("evident", evident_label())
     labelled = (rows.withColumn("label", F.col("evident")) if findings is None
                 else with_features(findings, dictionary).withColumn("label", F.col("label").cast("double")))
-    key = F.xxhash64("value", "before")
-    sample = labelled.where(F.col("label").isNotNull()).orderBy(key, *FEATURES).limit(TRAINING_FINDINGS).select("label", *FEATURES)
-    sample = stored(sample, "labelled-findings")
+    different = (labelled.where("label is not null").groupBy("label", F.xxhash64("value").alias("key"))
+                 .agg(F.min(F.struct(*FEATURES)).alias("features")).select("label", "key", "features.*"))
+    different = stored(different, "labelled-findings")
+    secret, harmless = (different.where(kind).orderBy("key").limit(TRAINING_FINDINGS // 2) for kind in ("label = 1", "label != 1"))
+    sizes = [secret.count(), harmless.count()]
     columns = ["doc_id", "start", "value", "before", "after"]
-    if sample.select("label").distinct().count() < 2:
+    if not all(sizes):
         return rows.where(F.coalesce("evident", F.lit(1.0)) == 1).select(*columns)
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=17, cacheNodeIds=False).fit(vectors.transform(sample))
-    return forest.transform(vectors.transform(rows)).where("prediction = 1").select(*columns)
+    sample = secret.withColumn("weight", F.lit(sum(sizes) / 2 / sizes[0])).union(harmless.withColumn("weight", F.lit(sum(sizes) / 2 / sizes[1])))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="vector", handleInvalid="keep")
+    forest = RandomForestClassifier(featuresCol="vector", weightCol="weight", numTrees=TREES, maxDepth=DEPTH, seed=17,
+                                    cacheNodeIds=False).fit(vectors.transform(sample))
+    certain = F.col("value").rlike(KEY_FORMS) if findings is not None else F.coalesce(F.col("evident") == 1, F.lit(False))
+    return forest.transform(vectors.transform(rows)).where(certain | (F.col("prediction") == 1)).select(*columns)
 
 
 def redacted(docs: DataFrame, secrets: DataFrame) -> DataFrame:
