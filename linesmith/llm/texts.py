@@ -116,6 +116,23 @@ class TextBytes:
         worded = np.add.reduceat(~_IS_SPACE[self.data], starts, dtype=np.int64) > 0
         return hash_runs(self.data, starts, newline), worded, self.per_text(starts)
 
+    def trimmed_lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Of every line with a word: its text, its number there (from 0), and the first and last byte outside white space."""
+        if not len(self.data):
+            return (np.zeros(0, np.int64),) * 4
+        starts = np.flatnonzero(self._breaks(self.data == 10))
+        solid = np.flatnonzero(~_IS_SPACE[self.data])
+        first = np.searchsorted(solid, starts)
+        after = np.append(first[1:], len(solid))
+        worded = np.flatnonzero(first < after)
+        owner = np.searchsorted(self.offsets, starts, side="right") - 1
+        number = np.arange(len(starts)) - np.searchsorted(starts, self.offsets[owner])
+        return owner[worded], number[worded], solid[first[worded]], solid[after[worded] - 1]
+
+    def folded(self) -> np.ndarray:
+        """The bytes with the letters A-Z as a-z."""
+        return _FOLD[self.data]
+
 
 def hash_runs(data: np.ndarray, starts: np.ndarray, skip: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of bytes from one start to the next, leaving out skipped bytes."""
