@@ -39,12 +39,32 @@ def _layout(a: Column, sci: Column) -> Column:
             .otherwise(scientific))
 
 
+def _shortened(a: Column, sci: Column) -> Column:
+    """The '%.Ne' text one digit shorter where that reads back to the same double too, else ``sci``.
+
+    The formatter rounds twice in rare cases, so its text of the right length can be
+    one off in the last digit: both neighbours of that text are tried.
+    """
+    digits = F.length(F.substring_index(sci, "e", 1)) - 1
+    rounded = F.call_function("format_string", F.concat(F.lit("%."), F.greatest(digits - 2, F.lit(0)).cast("string"), F.lit("e")), a)
+
+    def neighbours(text: Column) -> Column:
+        number = F.replace(F.substring_index(text, "e", 1), F.lit("."), F.lit("")).cast("bigint")
+        exponent = F.substring_index(text, "e", -1)
+        return F.transform(F.array(number - 1, number + 1), lambda n: F.concat(
+            F.substring(n.cast("string"), 1, 1), F.lit("."), F.substring(n.cast("string"), 2, _MAX_DIGITS), F.lit("e"), exponent))
+
+    shorter = F.filter(_let(rounded, neighbours), lambda text: text.cast("double") == a)
+    return F.when(digits < 2, sci).otherwise(F.coalesce(F.get(shorter, F.lit(0)), sci))
+
+
 def java_double_text(x: Column) -> Column:
     """Shortest round-trip decimal text of a double, in Java's layout.
 
     The digits are the fewest significant digits that read back to the same
     double: candidates with 1..17 digits are formatted and the first one that
-    casts back to the value wins.  The layout follows ``Double.toString``:
+    casts back to the value wins, or one digit less where a neighbour of that text
+    does.  The layout follows ``Double.toString``:
     at least one digit after the point, plain notation for magnitudes in
     [1e-3, 1e7) and computerized scientific notation elsewhere.  Null stays
     null; NaN and infinities print as 'NaN', 'Infinity' and '-Infinity'.
@@ -54,7 +74,7 @@ def java_double_text(x: Column) -> Column:
                           lambda p: F.concat(F.lit("%."), p.cast("string"), F.lit("e")))
     candidates = F.transform(formats, lambda fmt: F.call_function("format_string", fmt, a))
     sci = F.element_at(F.filter(candidates, lambda c: c.cast("double") == a), 1)
-    body = F.when(a == 0, F.lit("0.0")).otherwise(_let(sci, lambda s: _layout(a, s)))
+    body = F.when(a == 0, F.lit("0.0")).otherwise(_let(_let(sci, lambda s: _shortened(a, s)), lambda s: _layout(a, s)))
     negative = x.cast("string").startswith("-")
     signed = F.when(negative, F.concat(F.lit("-"), body)).otherwise(body)
     return (

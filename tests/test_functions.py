@@ -77,13 +77,9 @@ def test_double_text_is_shortest_round_trip(spark):
     rnd = random.Random(7)
     values = [round(rnd.uniform(0, 1000), 2) for _ in range(500)]
     values += [rnd.uniform(0, 1) / rnd.choice([3, 7, 11]) for _ in range(500)]
-    values += [struct.unpack("d", struct.pack("Q", rnd.getrandbits(62)))[0] for _ in range(500)]
+    values += [struct.unpack("d", struct.pack("Q", rnd.getrandbits(62)))[0] for _ in range(30_000)]
     got = _col_values(spark, values, java_double_text, "double")
-    mismatches = [(v, g) for v, g in zip(values, got) if g != _java_layout(v)]
-    # The JVM formatter may double-round one digit in rare cases; every text
-    # still reads back to its value.
-    assert len(mismatches) <= 2, mismatches
-    assert all(float(g) == v for v, g in zip(values, got))
+    assert [(v, g) for v, g in zip(values, got) if g != _java_layout(v)] == []
 
 
 def test_decimal_check_agrees_with_pattern(spark):
