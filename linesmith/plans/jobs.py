@@ -15,7 +15,8 @@ from linesmith.operators import route_by_value, secondary_sort
 from linesmith.plans import records, scores, stocks, weather
 from linesmith.plans.inputs import PARSERS, classified
 from linesmith.sinks import write_parquet, write_text_lines
-from linesmith.sinks.versions import latest_version, mark_done, new_version
+from linesmith.sinks.versions import mark_done, new_version
+from linesmith.sinks.years import read_years, write_years, year_folders
 from linesmith.sources.lines import HEADER, LINE_SCHEMA, REJECTED, VALID, valid_rows
 from linesmith.sources.scores import SCORE_COLUMNS
 from linesmith.sources.stocks import (
@@ -208,20 +209,28 @@ def merge_prices_job(spark: SparkSession, new_lines: DataFrame, out_root: str,
                      current_root: str | None = None) -> str:
     """Merge newly delivered price lines into the merged daily price table.
 
-    Reads the newest version under ``current_root`` (if given), merges the
+    Takes the newest version under ``current_root`` (if given), merges the
     valid rows of ``new_lines`` (a raw line table) by (symbol, trade_date),
-    latest delivery winning, and writes the result as a new version.
-    Re-merging a file already merged yields the same table.
+    latest delivery winning, and writes the result as a new version.  The table
+    is kept by year: where ``current_root`` is ``out_root``, only years with new lines
+    are read and written.  Re-merging a file already merged yields the same table.
     """
-    updates = valid_rows(classify_price_lines(new_lines), TYPED_COLUMNS["price_lines"])
-    merged = stocks.latest_daily_prices(updates)
+    updates = stocks.latest_daily_prices(valid_rows(classify_price_lines(new_lines), TYPED_COLUMNS["price_lines"]))
+    in_place = current_root is not None and current_root.rstrip("/") == out_root.rstrip("/")
+    years = {r.year for r in updates.select(F.year("trade_date").alias("year")).distinct().collect()}
+    merged = updates
     if current_root:
-        current = spark.read.parquet(f"{latest_version(spark, current_root)}/daily_prices")
-        merged = stocks.merge_daily_prices(current, merged)
-    v = new_version(out_root)
-    write_parquet(merged, f"{v}/daily_prices", "snappy")
-    mark_done(spark, v)
-    return v
+        if not in_place:
+            years |= set(year_folders(spark, current_root))
+        merged = stocks.merge_daily_prices(read_years(spark, current_root, updates.schema, sorted(years)), updates)
+    return write_years(spark, out_root, merged, "trade_date", ["symbol", "trade_date"], sorted(years), keep_others=in_place)
+
+
+def read_merged_prices(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
+    """The newest merged daily prices under ``root``, of all years or some."""
+    schema = stocks.latest_daily_prices(valid_rows(classify_price_lines(spark.createDataFrame([], LINE_SCHEMA)),
+                                                   TYPED_COLUMNS["price_lines"])).schema
+    return read_years(spark, root, schema, years)
 
 
 def dedupe_records_job(spark: SparkSession, base_dir: str, out_root: str) -> str:

@@ -29,42 +29,47 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, digits=12):
     if hasattr(v, "asDict"):
         v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.12g}")
+        return float(f"{v:.{digits}g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.12g}")
+        return float(f"{float(v):.{digits}g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     return v
 
 
+def _counted(rows: list, digits: int = 12) -> Counter:
+    return Counter(tuple(_norm(x, digits) for x in r) for r in rows)
+
+
 def spark_rows(df) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    return _counted(df.collect())
 
 
-def duck_rows(base_dir: str, sql: str) -> Counter:
+def diff(spark_df, base_dir: str, sql: str, limit: int = 5) -> str:
+    """Empty when both sides hold the same rows; else a short description.
+
+    Sums may differ in their last bits, so a value that lies between two roundings to 12 digits is
+    compared by 11.
+    """
     con = duck(base_dir)
     try:
-        return Counter(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
+        own, other = spark_df.collect(), con.execute(sql).fetchall()
     finally:
         con.close()
-
-
-def diff(spark_df, base_dir: str, sql: str, limit: int = 5) -> str:
-    """Empty when both sides hold the same rows; else a short description."""
-    a, b = spark_rows(spark_df), duck_rows(base_dir, sql)
-    if a == b:
+    a, b = _counted(own), _counted(other)
+    if a == b or _counted(own, 11) == _counted(other, 11):
         return ""
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]

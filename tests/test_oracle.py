@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import data_dir, diff
 
-MODULES = ["stocks", "scores", "weather", "records", "quality"]
+MODULES = ["stocks", "price_history", "price_moves", "scores", "weather", "records", "quality"]
 
 
 def _pairs():

@@ -105,9 +105,10 @@ def test_merge_prices_is_idempotent_and_later_delivery_wins(spark, out_dir):
     root = out_dir + "/merged"
     jobs.merge_prices_job(spark, spark.read.parquet(first), root)
     jobs.merge_prices_job(spark, spark.read.parquet(fix), root, current_root=root)
-    once = spark.read.parquet(f"{latest_version(spark, root)}/daily_prices")
+    once = jobs.read_merged_prices(spark, root).persist()
+    assert once.count() == 2
     jobs.merge_prices_job(spark, spark.read.parquet(fix), root, current_root=root)
-    twice = spark.read.parquet(f"{latest_version(spark, root)}/daily_prices")
+    twice = jobs.read_merged_prices(spark, root)
     closes = {r.symbol: r.close for r in once.collect()}
     assert closes == {"AAA": 1.75, "BBB": 1.0}
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
