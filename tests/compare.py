@@ -29,47 +29,50 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits=12):
+def _norm(v):
     if hasattr(v, "asDict"):
         v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.{digits}g}")
+        return float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.{digits}g}")
+        return float(f"{float(v):.12g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
-def _counted(rows: list, digits: int = 12) -> Counter:
-    return Counter(tuple(_norm(x, digits) for x in r) for r in rows)
+def _near(a: list[tuple], b: list[tuple]) -> bool:
+    """Whether rows differ in the last digits of sums only, which may lie on two sides of a rounding."""
+    parts = lambda rows: sorted((repr([None if isinstance(x, float) else x for x in r]), [x for x in r if isinstance(x, float)]) for r in rows)
+    return len(a) == len(b) and all(
+        x[0] == y[0] and len(x[1]) == len(y[1]) and all(math.isclose(u, v, rel_tol=1e-10) for u, v in zip(x[1], y[1]))
+        for x, y in zip(parts(a), parts(b)))
 
 
 def spark_rows(df) -> Counter:
-    return _counted(df.collect())
+    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
 
 
-def diff(spark_df, base_dir: str, sql: str, limit: int = 5) -> str:
-    """Empty when both sides hold the same rows; else a short description.
-
-    Sums may differ in their last bits, so a value that lies between two roundings to 12 digits is
-    compared by 11.
-    """
+def duck_rows(base_dir: str, sql: str) -> Counter:
     con = duck(base_dir)
     try:
-        own, other = spark_df.collect(), con.execute(sql).fetchall()
+        return Counter(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
     finally:
         con.close()
-    a, b = _counted(own), _counted(other)
-    if a == b or _counted(own, 11) == _counted(other, 11):
+
+
+def diff(spark_df, base_dir: str, sql: str, limit: int = 5) -> str:
+    """Empty when both sides hold the same rows; else a short description."""
+    a, b = spark_rows(spark_df), duck_rows(base_dir, sql)
+    if a == b or _near(list((a - b).elements()), list((b - a).elements())):
         return ""
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
