@@ -158,11 +158,11 @@ def temperature_shifts(spark: SparkSession, base_dir: str, min_months: int = SHI
         F.count(F.lit(1)).over(station).alias("n"), F.sum(exact).over(station).alias("total"),
         F.sum(exact).over(by_month.rowsBetween(Window.unboundedPreceding, 0)).alias("before"),
         F.stddev_pop(value).over(station).alias("deviation"), (F.min(value).over(station) < F.max(value).over(station)).alias("varied"))
-    mean_before, mean = F.col("before").cast("double") / k, F.col("total").cast("double") / n
-    mean_after = (F.col("total") - F.col("before")).cast("double") / (n - k)
-    score = (k * F.pow(mean_before - mean, F.lit(2)) + (n - k) * F.pow(mean_after - mean, F.lit(2))) / F.pow("deviation", F.lit(2))
+    mean_before, mean_after, mean = F.col("before") / k, (F.col("total") - F.col("before")) / (n - k), F.col("total") / n
+    off = lambda side: F.pow((side - mean).cast("double"), F.lit(2))
+    score = (k * off(mean_before) + (n - k) * off(mean_after)) / F.pow("deviation", F.lit(2))
     scored = splits.where((k >= min_months) & (n - k >= min_months) & F.col("varied")).select(
-        "station_id", "shift_month", "k", F.round(mean_before, 6).alias("mean_before"), F.round(mean_after, 6).alias("mean_after"),
+        "station_id", "shift_month", "k", F.round(mean_before, 6).cast("double").alias("mean_before"), F.round(mean_after, 6).cast("double").alias("mean_after"),
         F.round(score, 6).alias("score"))
     return first_per_group(scored, ["station_id"], [-F.col("score"), k], ["shift_month", "mean_before", "mean_after", "score"])
 
