@@ -25,3 +25,9 @@ def tables(spark, base_dir: str, **tables_files) -> str:
     for name, files in tables_files.items():
         line_table(spark, f"{base_dir}/{name}.parquet", files)
     return base_dir
+
+
+def observation(station: str, date: str, time: str = "0000", temperature: str = "+0100", place: str = "+10000+020000") -> str:
+    """A made-up fixed-width weather line."""
+    head = f"0000{station:>11}{date}{time}4{place}"
+    return f"{head:<87}{temperature}1"

@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 from linesmith.plans import stations
 from linesmith.plans.weather import counted_observations
 from tests.compare import data_dir
-from tests.lines import tables
-
-
-def observation(station: str, date: str, time: str = "0000", temperature: str = "+0100", place: str = "+10000+020000") -> str:
-    head = f"0000{station:>11}{date}{time}4{place}"
-    return f"{head:<87}{temperature}1"
+from tests.lines import observation, tables
 
 
 def test_outages_end_with_the_next_temperature(spark, out_dir):
