@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from linesmith.llm.storage import gathered
 from linesmith.llm.texts import mix, slices
 from linesmith.session import fresh_output_dir
 
@@ -40,35 +41,52 @@ def save_array(folder: str, name: str, values: np.ndarray) -> None:
 
 
 class MappedArrays:
-    """Arrays of one folder, each mapped when first asked for; None for those that weren't written."""
+    """Arrays of one folder, each mapped when first asked for.
+
+    ``written`` tells which parts of an index its jobs have stored. A part that isn't there has no
+    entries; a file of a stored part that a machine can't see is an error.
+    """
 
     def __init__(self, folder: str):
         self.folder = folder
-        self._opened: dict[str, np.ndarray | None] = {}
+        self.written: dict[str, frozenset[int]] = {}
+        self._opened: dict[str, np.ndarray] = {}
 
-    def __getitem__(self, name: str) -> np.ndarray | None:
+    def __getitem__(self, name: str) -> np.ndarray:
         if name not in self._opened:
             path = os.path.join(self.folder, f"{name}.npy")
-            self._opened[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
+            if not os.path.exists(path):
+                raise FileNotFoundError(f"{path}: spark.checkpoint.dir must be mounted on every machine")
+            self._opened[name] = np.load(path, mmap_mode="r")
         return self._opened[name]
 
+    def store(self, parts: DataFrame) -> None:
+        """Run a job whose tasks store arrays and return the ``kind`` and ``part`` of each index part."""
+        for row in gathered(parts.groupBy("kind").agg(F.collect_list("part").alias("parts"))):
+            self.written[row.kind] = self.written.get(row.kind, frozenset()) | frozenset(row.parts)
+
     def look_up(self, kind: str, parts: int, where: np.ndarray, hashes: np.ndarray, fields: dict[str, type]) -> list[np.ndarray]:
         """Values kept beside the sorted hashes, 0 for hashes that aren't there; ``where`` decides the part."""
-        own_parts = range_part(where, parts)
+        own_parts, written = range_part(where, parts), self.written.get(kind, frozenset())
         order = np.lexsort((hashes, own_parts))
         found = [np.zeros(len(hashes), dtype) for dtype in fields.values()]
         for own in np.split(order, np.flatnonzero(np.diff(own_parts[order])) + 1) if len(order) else ():
-            stored = self[f"{kind}-hash-{own_parts[own[0]]}"]
-            if stored is None or not len(stored):
+            part = int(own_parts[own[0]])
+            stored = self[f"{kind}-hash-{part}"] if part in written else ()
+            if not len(stored):
                 continue
             at = np.minimum(np.searchsorted(stored, hashes[own]), len(stored) - 1)
             there = stored[at] == hashes[own]
             for values, name in zip(found, fields):
-                values[own[there]] = self[f"{kind}-{name}-{own_parts[own[0]]}"][at[there]]
+                values[own[there]] = self[f"{kind}-{name}-{part}"][at[there]]
         return found
 
     def __getstate__(self) -> dict:
-        return {"folder": self.folder, "_opened": {}}
+        return {"folder": self.folder, "written": self.written, "_opened": {}}
+
+
+#: What tasks that store index parts return for ``MappedArrays.store``.
+STORED_PARTS = "kind string, part long"
 
 
 def range_part(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -97,8 +115,8 @@ def text_parts(texts: DataFrame, part_bytes: int = PART_BYTES) -> int:
 class SharedHashes:
     """The hashes that two or more owners have."""
 
-    def __init__(self, folder: str, parts: int):
-        self.arrays, self.parts = MappedArrays(folder), parts
+    def __init__(self, arrays: MappedArrays, parts: int):
+        self.arrays, self.parts = arrays, parts
 
     def found(self, hashes: np.ndarray) -> np.ndarray:
         """For each hash whether it is among them."""
@@ -122,6 +140,7 @@ def shared_hashes(texts: DataFrame, hashes_of: Callable[[pa.RecordBatch], tuple[
     A task passes a hash on at most twice for each few million, however often it occurs.
     """
     folder, parts = array_folder(texts.sparkSession, label), text_parts(texts)
+    arrays = MappedArrays(folder)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -151,8 +170,7 @@ def shared_hashes(texts: DataFrame, hashes_of: Callable[[pa.RecordBatch], tuple[
         part, shared = group["part"][0].as_py(), hashes[least != most]
         save_array(folder, f"shared-hash-{part}", shared)
         save_array(folder, f"shared-there-{part}", np.ones(len(shared), bool))
-        return pa.table({"hashes": [len(hashes)]})
+        return pa.table({"kind": ["shared"], "part": [part]})
 
-    (texts.mapInArrow(gather, "part int, hashes binary, owners binary")
-     .groupBy("part").applyInArrow(store, "hashes long").agg(F.sum("hashes")).collect())
-    return SharedHashes(folder, parts)
+    arrays.store(texts.mapInArrow(gather, "part int, hashes binary, owners binary").groupBy("part").applyInArrow(store, STORED_PARTS))
+    return SharedHashes(arrays, parts)

@@ -164,10 +164,7 @@ def cluster_vectors(vectors: DataFrame, first: np.ndarray, rounds: int = ROUNDS)
 
     def opened(part: str) -> list[np.ndarray]:
         arrays = MappedArrays(folder)
-        found = [arrays[f"{name}-{part}"] for name in ("cell", "low", "high", "vector")]
-        if any(a is None for a in found):
-            raise FileNotFoundError(f"part {part} of {folder}: is spark.checkpoint.dir mounted on every machine?")
-        return found
+        return [arrays[f"{name}-{part}"] for name in ("cell", "low", "high", "vector")]
 
     def moved(number: int, centroids: np.ndarray):
         def reassign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

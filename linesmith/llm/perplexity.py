@@ -25,12 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from linesmith.llm.arrays import MappedArrays, array_folder, by_part, range_part, save_array, text_parts, unpacked
+from linesmith.llm.storage import gathered
 from linesmith.llm.texts import TextBytes, crc_remainder, mix, slices, text_rows
 
 START, END = np.uint64(0x5157), np.uint64(0xE2D)
 #: Text that one stored part stands for, and tokens that a task holds before it passes counts on.
 PART_BYTES = 12 << 20
 _HELD_TOKENS = 1_500_000
+#: Taken off counts of 0, 1, 2 and more where no count is 1, so that something is left for what wasn't seen.
+UNSEEN_DISCOUNTS = np.array([0, 0.5, 0.75, 1.0])
+
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Token hashes, each text's words then its end, and the number of tokens of each text."""
@@ -64,8 +68,8 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 def _discounts(seen: np.ndarray) -> np.ndarray:
     """What to take off a count of 0, 1, 2 and more, from how many counts are 1, 2, 3 and 4."""
     n1, n2, n3, n4 = (float(x) for x in seen)
-    if not n1:
-        return np.zeros(4)
+    if not n1:  # every text was delivered twice, say
+        return UNSEEN_DISCOUNTS
     share = n1 / (n1 + 2 * n2)
     found = [0.0, 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2 if n2 else 1.0, 3 - 4 * share * n4 / n3 if n3 else 1.5]
     return np.clip(found, [0, 0.05, 0.05, 0.05], [0, 1, 2, 3])
@@ -149,7 +153,7 @@ def count_pairs(texts: DataFrame) -> PairModel:
         second, _, different = _sums(tokens, np.ones(len(tokens), np.uint32))
         rows = list(by_part(range_part(second, parts), second, different))
         started = total[words == START].sum()
-        figures = [started, total.sum(), len(words) - (started > 0), len(keys), *((number == k).sum() for k in (1, 2, 3, 4))]
+        figures = [started, total.sum(), len(words) - (started > 0), len(keys), *((number == k).sum() for k in (1, 2, 3, 4)), part]
         return pa.table({"part": pa.array([-1, *(r[0] for r in rows)], pa.int32()),
                          "word": pa.array([b"", *(r[1] for r in rows)], pa.binary()),
                          "before": pa.array([np.asarray(figures, np.int64).tobytes(), *(r[2] for r in rows)], pa.binary())})
@@ -157,27 +161,30 @@ def count_pairs(texts: DataFrame) -> PairModel:
     def store_words(group: pa.Table) -> pa.Table:
         part = group["part"][0].as_py()
         if part < 0:
-            return pa.table({"pairs": [0], "figures": [unpacked(group, "before", np.int64).reshape(-1, 8).sum(0)]})
+            figures = unpacked(group, "before", np.int64).reshape(-1, 9)
+            return pa.table({"pairs": [0], "figures": [figures[:, :8].sum(0)], "parts": [figures[:, 8]]})
         words, _, different = _sums(unpacked(group, "word", np.uint64), unpacked(group, "before", np.uint32))
         save_array(folder, f"word-hash-{part}", words)
         save_array(folder, f"word-before-{part}", different)
         return pa.table({"pairs": [1], "figures": [np.asarray([(different == k).sum() for k in (1, 2, 3, 4)]
-                                                              + [len(words), 0, 0, 0], np.int64)]})
+                                                              + [len(words), 0, 0, 0], np.int64)], "parts": [[part]]})
 
     counted = (texts.select(F.col("text").cast("string").alias("text"))
                .mapInArrow(count, "part int, before binary, token binary, number binary")
                .groupBy("part").applyInArrow(store_pairs, "part int, word binary, before binary")
-               .groupBy("part").applyInArrow(store_words, "pairs long, figures array<long>"))
-    figures = {0: np.zeros(8, np.int64), 1: np.zeros(8, np.int64)}
-    for row in counted.groupBy("pairs").agg(F.array(*(F.sum(F.col("figures")[k]) for k in range(8))).alias("figures")).collect():
+               .groupBy("part").applyInArrow(store_words, "pairs long, figures array<long>, parts array<long>"))
+    figures, arrays = {0: np.zeros(8, np.int64), 1: np.zeros(8, np.int64)}, MappedArrays(folder)
+    sums = F.array(*(F.sum(F.col("figures")[k]) for k in range(8))).alias("figures")
+    for row in gathered(counted.groupBy("pairs").agg(sums, F.flatten(F.collect_list("parts")).alias("parts"))):
         figures[row.pairs] += np.asarray(row.figures)
+        arrays.written |= dict.fromkeys(["word"] if row.pairs else ["pair", "context"], frozenset(row.parts))
     documents, tokens, words, pairs = (int(x) for x in figures[0][:4])
     if not documents:
-        return PairModel(MappedArrays(folder), parts)
+        return PairModel(arrays, parts)
     discounts = _discounts(figures[1][:4])
     once, twice = int(figures[1][0]), int(figures[1][1])
     spare = (discounts[1] * once + discounts[2] * twice + discounts[3] * (int(figures[1][4]) - once - twice)) / pairs
-    return PairModel(MappedArrays(folder), parts, documents, tokens, words + 1, pairs, _discounts(figures[0][4:]), discounts, spare)
+    return PairModel(arrays, parts, documents, tokens, words + 1, pairs, _discounts(figures[0][4:]), discounts, spare)
 
 
 def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:

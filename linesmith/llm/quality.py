@@ -13,12 +13,13 @@ one; without labels of both kinds only the plain rule counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from linesmith.llm.storage import stored
+from linesmith.llm.storage import gathered, stored
 from linesmith.llm.texts import TextBytes, slices, text_rows, windows
 
 MIN_WORDS = 10
@@ -176,39 +177,79 @@ def shortest_good_path(counts: list[tuple[int, int, int]]) -> int | None:
     return chosen
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                  label: str = "quality") -> DataFrame:
-    """Statistics, rule outcome and verdict (``kept``) of every document.
+@dataclass
+class Verdicts:
+    """The plain rule, and the forest with its threshold where there were labels of both kinds."""
+
+    forest: IsolationForest | None = None
+    least: int | None = None
+
+    def kept(self, stats: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For rows of ``STATISTICS``: whether they fail the plain rule, whether they are kept, and their path lengths."""
+        failed = (stats["n_words"] < MIN_WORDS) | (100 * stats["n_repeat_words"] > MAX_REPEATED_PERCENT * stats["n_words"])
+        if self.forest is None:
+            return failed, ~failed, np.full(len(failed), np.nan)
+        lengths = self.forest.path_lengths(features(stats))
+        usual = True if self.least is None else np.floor(lengths * PATH_STEPS) >= self.least
+        return failed, ~failed & usual, lengths
+
+
+def learn_verdicts(stats: DataFrame, labels: DataFrame, doc_id: str = "doc_id", label: str = "quality") -> Verdicts:
+    """Learn from stored statistics and labels which documents are usual.
 
     ``labels`` has ids with 1 for good and 0 for bad rows. The trees grow on
     the good ones of at most ``FOREST_ROWS`` labelled rows; the threshold counts all labelled rows.
     """
-    stats = stored(document_statistics(docs, doc_id, text), "document-statistics").withColumn(
-        "base_failed", (F.col("n_words") < MIN_WORDS)
-        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     marked = (labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"))
               .where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label")))
-    labelled = stats.where(~F.col("base_failed")).join(marked, "doc_id")
-    sample = (labelled.orderBy(F.xxhash64("doc_id"), "doc_id", *STATISTICS)
-              .limit(FOREST_ROWS).select("label", *STATISTICS).toPandas())
+    passed = (F.col("n_words") >= MIN_WORDS) & (100 * F.col("n_repeat_words") <= MAX_REPEATED_PERCENT * F.col("n_words"))
+    labelled = stored(stats.where(passed).join(marked, "doc_id"), "labelled-statistics")
+    place = F.xxhash64("doc_id")
+    # Of many rows only those with low hashes are sorted, about twice as many as are needed.
+    share = 2 * FOREST_ROWS / max(labelled.count(), 1)
+    low = labelled if share >= 1 else labelled.where(place < int(-2**63 + share * 2**64))
+    sample = low.orderBy(place, "doc_id", *STATISTICS).limit(FOREST_ROWS).select("label", *STATISTICS).toPandas()
     good = (sample["label"] == 1).to_numpy()
     if good.sum() < 2:
-        return stats.withColumn("path_length", F.lit(None).cast("double")).withColumn("kept", ~F.col("base_failed"))
-    forest = IsolationForest(features(sample)[good], features(sample))
+        return Verdicts()
+    rules = Verdicts(IsolationForest(features(sample)[good], features(sample)))
+
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = rules.kept({k: batch.column(k).to_numpy() for k in STATISTICS})[2]
+            yield pa.RecordBatch.from_arrays([pa.array(np.floor(lengths * PATH_STEPS).astype(np.int64)), batch.column("label")], ["step", "label"])
+
+    counts = gathered(labelled.mapInArrow(steps, "step long, label int").groupBy("step", "label").count())
+    rules.least = shortest_good_path([tuple(r) for r in counts])
+    return rules
 
-    def add_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def judge_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                  label: str = "quality") -> DataFrame:
+    """Statistics, rule outcome (``base_failed``), ``path_length`` and verdict (``kept``) of every document."""
+    stats = stored(document_statistics(docs, doc_id, text), "document-statistics")
+    rules = learn_verdicts(stats, labels, doc_id, label)
+    shown = {"base_failed": T.BooleanType(), "kept": T.BooleanType(), "path_length": T.DoubleType()}
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = features({k: batch.column(k).to_numpy() for k in STATISTICS})
-            yield batch.append_column("path_length", pa.array(forest.path_lengths(rows)))
+            found = rules.kept({k: batch.column(k).to_numpy() for k in STATISTICS})
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(v, from_pandas=True) for v in found)], [*batch.schema.names, *shown])
+
+    return stats.mapInArrow(judge, T.StructType([*stats.schema.fields, *(T.StructField(n, t) for n, t in shown.items())]))
 
-    def measured(rows: DataFrame) -> DataFrame:
-        return rows.mapInArrow(add_length, T.StructType([*rows.schema.fields, T.StructField("path_length", T.DoubleType())]))
 
-    step = F.floor(F.col("path_length") * PATH_STEPS)
-    counts = measured(labelled).groupBy(step.alias("step"), "label").count().collect()
-    least = shortest_good_path([tuple(r) for r in counts])
-    usual = F.lit(True) if least is None else step >= least
-    return measured(stats).withColumn("kept", ~F.col("base_failed") & usual)
+def good_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, as they are; each is judged by its own text, whatever its id."""
+    rules = learn_verdicts(stored(document_statistics(docs), "document-statistics"), labels)
+    columns = docs.columns
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(rules.kept(dict(zip(STATISTICS, _slice_statistics(part.column("text")))))[1]))
+
+    return docs.select(*columns).mapInArrow(keep, docs.schema)
 
 
 def quality_verdicts(spark, base_dir: str) -> DataFrame:

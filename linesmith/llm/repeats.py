@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from linesmith.llm.arrays import MappedArrays, array_folder, by_part, range_part, save_array, text_parts, unpacked
+from linesmith.llm.arrays import STORED_PARTS, MappedArrays, array_folder, by_part, range_part, save_array, text_parts, unpacked
 from linesmith.llm.texts import _BASE, _BYTE_VALUE, TextBytes, mix, powers, slices, text_rows
 
 STRING_BYTES = 50
@@ -280,7 +280,8 @@ def remove_repeats(docs: DataFrame, characters: bool = False, crowd: int = CROWD
         kind, part = ("spread", part - parts) if part >= parts else ("phrase", part)
         for name, values in (("hash", ids), ("doc", first), ("there", np.ones(len(ids), bool))):
             save_array(arrays.folder, f"{kind}-{name}-{part}", values)
-        return pa.table({"count": [len(ids)]})
+        kinds = [kind] if kind == "spread" else ["phrase", "trigger"]
+        return pa.table({"kind": kinds, "part": [part] * len(kinds)})
 
     def looked_up(phrases: Phrases, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What is known of each phrase's trigger, and the smallest document that has the phrase (its own, if no other is known)."""
@@ -323,13 +324,13 @@ def remove_repeats(docs: DataFrame, characters: bool = False, crowd: int = CROWD
             hashes, least = least_docs(unpacked(group, "ids", np.uint64), unpacked(group, "docs", np.int64))
             for name, values in (("hash", hashes), ("doc", least), ("there", np.ones(len(hashes), bool))):
                 save_array(arrays.folder, f"single-{name}-{part - inner_parts}", values)
-            return pa.table({"count": [len(hashes)]})
+            return pa.table({"kind": ["single"], "part": [part - inner_parts]})
         columns = [unpacked(group, n, k) for n, k in (("ids", np.uint64), ("docs", np.int64), ("lengths", np.int64), ("data", np.uint8))]
         ids, bits = repeated_starts(*columns)
         first = _first_of(ids)
         save_array(arrays.folder, f"string-hash-{part}", ids[first])
         save_array(arrays.folder, f"string-bits-{part}", bits[first])
-        return pa.table({"count": [len(ids)]})
+        return pa.table({"kind": ["string"], "part": [part]})
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, raw, phrases in parsed(batches):
@@ -369,9 +370,10 @@ def remove_repeats(docs: DataFrame, characters: bool = False, crowd: int = CROWD
                 ["doc_id", "n_bytes", "kept", "spans", "rest"])
 
     packed = "part int, ids binary, docs binary"
-    numbered.mapInArrow(gather, f"{packed}, keys binary, counts binary").groupBy("part").applyInArrow(store_phrases, "count long").agg(F.sum("count")).collect()
-    (numbered.mapInArrow(gather_dictionary, f"{packed}, lengths binary, data binary")
-     .groupBy("part").applyInArrow(store_dictionary, "count long").agg(F.sum("count")).collect())
+    arrays.store(numbered.mapInArrow(gather, f"{packed}, keys binary, counts binary")
+                 .groupBy("part").applyInArrow(store_phrases, STORED_PARTS))
+    arrays.store(numbered.mapInArrow(gather_dictionary, f"{packed}, lengths binary, data binary")
+                 .groupBy("part").applyInArrow(store_dictionary, STORED_PARTS))
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("length", T.LongType())]))
     return docs.mapInArrow(remove, T.StructType([docs.schema["doc_id"], T.StructField("n_bytes", T.LongType()),
                                                  T.StructField("kept", T.BinaryType()), T.StructField("spans", span), docs.schema["rest"]]))

@@ -160,8 +160,11 @@ def redacted(docs: DataFrame, secrets: DataFrame) -> DataFrame:
         text, F.concat(v["before"], v["value"], v["after"]), F.concat(v["before"], F.lit(REPLACEMENT), v["after"])))
     text = F.reduce(F.filter(longest_first, lambda v: v["length"] >= REPEATED_CHARS), placed,
                     lambda text, v: F.replace(text, v["value"], F.lit(REPLACEMENT)))
-    joined = docs.join(values, docs["doc_id"].eqNullSafe(F.col("_owner")), "left")
-    return joined.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(text)).select(*docs.columns)
+    # Only texts with a candidate can have a secret, so no others are shuffled.
+    has_candidate = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
+    joined = docs.where(has_candidate).join(values, docs["doc_id"].eqNullSafe(F.col("_owner")), "left")
+    replaced = joined.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(text)).select(*docs.columns)
+    return replaced.union(docs.where(~has_candidate))
 
 
 def document_secrets(spark, base_dir: str) -> DataFrame:

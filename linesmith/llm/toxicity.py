@@ -23,12 +23,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from linesmith.llm.storage import gathered, stored
 from linesmith.llm.texts import TextBytes, crc_remainder, mix, slices, text_rows
 
-#: Bound on the labelled rows that are brought together for training.
+#: Bounds on the labelled texts that are brought together for training: rows, and bytes of the texts.
 TRAINING_ROWS = 8_000
+TRAINING_BYTES = 64 << 20
 BUCKETS = 1 << 20
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 SIZE = 8
@@ -39,7 +41,8 @@ BATCH_ROWS = 32
 RATE = 0.1
 POSITIVE_WEIGHT = 2.0
 LANGUAGE_BUCKETS = 1 << 16
-LANGUAGES = 64
+#: Fewest rows in the training sample of a language that is told apart.
+LANGUAGE_ROWS = 20
 #: Fewer toxic or other rows of a language than this, and it takes the threshold of all languages.
 CALIBRATION_ROWS = 8
 #: Steps of the raw score in which calibration counts rows, for each unit.
@@ -69,7 +72,7 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Classifier:
-    """Embeddings, filters and output weights, the languages' word weights and thresholds."""
+    """Embeddings, filters and output weights, and the languages' word weights."""
 
     base: float = 0.0
     embeddings: np.ndarray | None = None
@@ -78,7 +81,6 @@ class Classifier:
     weights: np.ndarray | None = None
     bias: float = 0.0
     language_weights: np.ndarray | None = None
-    thresholds: np.ndarray | None = None
 
     def pooled(self, columns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Highest output of each filter in each text, the embedded words, and each text's first row there."""
@@ -111,16 +113,9 @@ class Classifier:
         ends = np.cumsum(counts)
         return np.argmax(sums[ends] - sums[ends - counts], axis=1)
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        if self.embeddings is None:
-            return np.full(len(texts), self.base)
-        columns, counts = word_features(texts)
-        shifted = self.logits(columns, counts) - self.thresholds[self.languages(columns, counts)]
-        return 1 / (1 + np.exp(-np.clip(shifted, -30, 30)))
-
 
 def train(texts: pa.Array, toxic: np.ndarray, languages: np.ndarray, seed: int = 11) -> Classifier:
-    """Fit to all of the rows; every threshold is 0 yet."""
+    """Fit to all of the rows."""
     if len(toxic) == 0 or toxic.min() == toxic.max():
         return Classifier(base=float(toxic.mean()) if len(toxic) else 0.0)
     rng = np.random.default_rng(seed)
@@ -141,7 +136,6 @@ def train(texts: pa.Array, toxic: np.ndarray, languages: np.ndarray, seed: int =
         for rows in np.array_split(rng.permutation(len(toxic)), max(1, len(toxic) // BATCH_ROWS)):
             picked = np.concatenate([np.arange(ends[r] - counts[r], ends[r]) for r in rows])
             _step(model, steps, columns[:, picked], counts[rows], toxic[rows])
-    model.thresholds = np.zeros(len(names))
     return model
 
 
@@ -220,66 +214,69 @@ def thresholds(counts: np.ndarray, languages: int) -> np.ndarray:
     return found
 
 
-def learn(labelled: DataFrame) -> Classifier:
-    """Fit a classifier to a bounded sample and set its thresholds by all other rows of ``labelled``.
+def training_sample(docs: DataFrame, labelled: DataFrame) -> tuple[pa.Table, int]:
+    """Texts, languages and labels for training, and the highest key among them.
 
-    One text in five is never fitted to, so that small tables have rows for the thresholds too.
+    ``labelled`` has no texts. Of each different text one row counts; those with the lowest keys are taken, and only
+    their texts are read.
     """
-    labelled = labelled.where("toxic is not null").select("text", F.coalesce("lang", F.lit("")).alias("lang"), "toxic",
-                                                          F.xxhash64("text").alias("key"))
-    for_fitting = F.pmod("key", F.lit(5)) != 4
-    sample = labelled.where(for_fitting).orderBy("key", "toxic", "lang").limit(TRAINING_ROWS).toArrow()
-    languages = np.asarray(sample["lang"].to_pylist(), dtype=object).astype(str)
-    names, counts = np.unique(languages, return_counts=True)
-    common = names[np.argsort(-counts, kind="stable")[:LANGUAGES]]
-    texts = pa.concat_arrays(sample["text"].chunks) if len(sample) else pa.array([], pa.string())
-    model = train(texts, np.asarray(sample["toxic"].to_pylist(), dtype=np.int64),
-                  np.where(np.isin(languages, common), languages, ""))
-    if model.embeddings is None:
-        return model
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    place = F.struct("doc_id", "size", "lang", "toxic").alias("row")
+    rows = (labelled.where(_for_fitting()).groupBy("key").agg(F.min(place).alias("row")).select("key", "row.*")
+            .orderBy("key").limit(TRAINING_ROWS).toPandas())
+    rows = rows[rows["size"].cumsum() - rows["size"] < TRAINING_BYTES]
+    if not len(rows):
+        return pa.table({"text": pa.array([], pa.string()), "lang": [], "toxic": []}), -2**63
+    wanted = docs.sparkSession.createDataFrame(rows[["key", "doc_id", "lang", "toxic"]])  # at most TRAINING_ROWS
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("key")).join(F.broadcast(wanted), ["doc_id", "key"])
+    return texts.dropDuplicates(["key"]).orderBy("key").select("text", "lang", "toxic").toArrow(), int(rows["key"].max())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words = word_features(part.column("text"))
-                steps = np.floor(np.clip(shared.value.logits(*words), -30, 30) * SCORE_STEPS).astype(np.int64)
-                rows, number = np.unique(np.stack([shared.value.languages(*words), steps, part.column("toxic").to_numpy()], axis=1),
-                                         axis=0, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (*rows.T, number)], ["language", "step", "toxic", "n"])
-
-    others = labelled.where(~for_fitting | (F.col("key") > sample["key"][-1].as_py()))
-    counted = (others.select("text", F.col("toxic").cast("long").alias("toxic")).mapInArrow(count, "language long, step long, toxic long, n long")
-               .groupBy("language", "step", "toxic").agg(F.sum("n")).collect())
-    model.thresholds = thresholds(np.array(counted, np.int64), len(model.thresholds))
-    return model
+
+def _for_fitting() -> Column:
+    """One text in five is never fitted to, so that small tables have rows for the thresholds too."""
+    return F.pmod("key", F.lit(5)) != 4
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Score every document (``doc_id``, ``text``).
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score every document (``doc_id``, ``text``, ``lang``).
 
-    ``labelled`` has ``text``, ``lang`` and ``toxic`` (1 or 0); at most ``TRAINING_ROWS`` of
-    its rows, picked by a hash of the text, train the classifier; the thresholds count all others.
+    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0). A bounded sample of the labelled texts trains the
+    classifier; all others set the thresholds. Each text is scored once, and no text is shuffled but the sample's.
     """
-    model = learn(labelled)
+    docs = text_rows(docs, "doc_id", "text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
+    keys = docs.select("doc_id", "lang", F.xxhash64("text").alias("key"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("long")).alias("toxic"))
+    labelled = stored(keys.join(labels, "doc_id"), "labelled-texts")
+    sample, highest = training_sample(docs, labelled)
+    languages = np.asarray(sample["lang"].to_pylist(), dtype=object).astype(str)
+    names, counts = np.unique(languages, return_counts=True)
+    model = train(pa.concat_arrays([pa.array([], pa.string()), *sample["text"].chunks]), np.asarray(sample["toxic"].to_pylist(), dtype=np.int64),
+                  np.where(np.isin(languages, names[counts >= LANGUAGE_ROWS]), languages, ""))
+    if model.embeddings is None:
+        return docs.select("doc_id", F.lit(model.base).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = text_rows(docs, "doc_id", "text")
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("score", T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                values = shared.value.scores(part.column("text"))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(values, pa.float64())], ["doc_id", "score"])
+                words = word_features(part.column("text"))
+                own = [np.clip(shared.value.logits(*words), -30, 30).astype(np.float64), shared.value.languages(*words).astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, own), part.column("key")],
+                                                 ["doc_id", "logit", "language", "key"])
 
-    return docs.mapInArrow(score, schema)
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("logit", T.DoubleType()), T.StructField("language", T.LongType()),
+                           T.StructField("key", T.LongType())])
+    scored = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("key")).mapInArrow(score, schema), "raw-toxicity")
+    others = labelled.where(~_for_fitting() | (F.col("key") > highest)).select("doc_id", "key", "toxic")
+    counted = gathered(scored.join(others, ["doc_id", "key"])
+                       .groupBy("language", F.floor(F.col("logit") * SCORE_STEPS).alias("step"), "toxic").agg(F.count("*")))
+    found = thresholds(np.array(counted, np.int64).reshape(-1, 4), model.language_weights.shape[1])
+    shift = F.get(F.lit(found.tolist()), F.col("language").cast("int"))
+    return scored.select("doc_id", (1 / (1 + F.exp(shift - F.col("logit")))).alias("score"))
 
 
 def toxicity_scores(spark, base_dir: str) -> DataFrame:
     """Toxicity of every document; rows whose id hashes to remainder 0 of 5 are kept out of training."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text", "lang")
-    labels = (spark.read.parquet(f"{base_dir}/labels.parquet").where("doc_id is not null and toxic is not null")
-              .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
     held_out = crc_remainder("doc_id", 5) == 0
-    return (score_toxicity(docs, docs.where(~held_out).join(labels, "doc_id"))
+    return (score_toxicity(docs, spark.read.parquet(f"{base_dir}/labels.parquet").where(~held_out))
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
