@@ -11,30 +11,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from linesmith.llm.packing import pack_documents
-from linesmith.llm.quality import judge_quality
+from linesmith.llm.quality import good_rows
 from linesmith.llm.repeats import remove_repeats
 from linesmith.llm.secrets import find_secrets, redacted
+from linesmith.llm.shelf import without_ids
 from linesmith.llm.similar import similar_groups
 from linesmith.llm.storage import stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-
-
 def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject. Documents with a null id stay."""
-    verdicts = judge_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, verdicts.where(~F.col("kept")))
+    """Drop the documents that the quality rules reject, empty ones among them; each row is judged by its own text."""
+    return good_rows(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Documents with a null id stay."""
-    return _without(docs, similar_groups(docs).where("doc_id != component_id"))
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows with a null id stay, and rows with one id stay or go together.
+    """
+    groups = similar_groups(docs)
+    return without_ids(docs, stored(groups.where("doc_id != component_id").select("doc_id"), "copies"))
 
 
 def new_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
