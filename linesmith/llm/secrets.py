@@ -1,7 +1,7 @@
 """Secrets in texts: keys, tokens and passwords, without look-alikes.
 
 A pattern finds every value assigned to a secret's name, passwords in addresses, signed
-tokens (JWT) and long runs of key characters that hold a digit. Most kinds of identifiers look
+tokens (JWT), private keys and long runs of key characters that hold a digit. Most kinds of identifiers look
 like the last, so a random forest judges each candidate by its length, the changes
 between kinds of characters, how much of it dictionary words cover, whether it is part of
 a path or address, and the words around it. Everything runs as built-in Spark expressions.
@@ -42,7 +42,10 @@ _LEAD = rf"^(?:{_ADDRESS}|{ASSIGNED}[\"']?+)"
 _TEMPLATE = r"\$\{|\{\{|%\(|[a-z][a-z0-9+.\-]*+://|\[secret\]"
 _REFERENCE = (rf"{_TEMPLATE}|\$[A-Z_(]|(?:[\w.$>\-]*?{SECRET_NAMES}|(?i:null|nil|none|true|false|undefined|str|string|bytes|int|bool|boolean|any"
               r"|number))(?![^\s,;)}\]])|[A-Za-z_][\w.]*+(?:\((?:[\"']|[^\s()]*+\)++(?![^\s,;.:]))|\[[\"'])")
+#: A private key in its text form, whole or cut off.
+_PRIVATE_KEY = r"-----BEGIN (?:[A-Z0-9]++ )*?PRIVATE KEY(?: BLOCK)?-----[^\-]*+(?:-(?!----)[^\-]*+)*+(?:-----END [A-Z0-9 ]++-----)?"
 CANDIDATE = "|".join([
+    _PRIVATE_KEY,
     rf"{_ADDRESS}[^\s/\"'<>]+(?=@)",
     rf"{ASSIGNED}(?:\"(?!{_TEMPLATE})(?:\\.|[^\"\\\n])++(?=\")|'(?!{_TEMPLATE})(?:\\.|[^'\\\n])++(?=')"
     rf"|(?!{_REFERENCE})(?:(?![,;&][\w.\-]++=)[^\s\"'])+(?<![,;.)\]}}>]))",
@@ -53,17 +56,18 @@ CONTEXT_CHARS = 40
 #: Least length of a secret that is replaced in the rest of its document too.
 REPEATED_CHARS = 10
 #: Published forms of access keys.
-KEY_FORMS = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-|^sk_live_|^AIza[A-Za-z0-9_\-]{35}$|^eyJ[\w\-]+\.[\w\-]+"
-#: Words in the dictionary, the most frequent ones of the texts with candidates, and their least length.
-DICTIONARY_WORDS = 3000
+KEY_FORMS = r"^-----BEGIN |^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-|^sk_live_|^AIza[A-Za-z0-9_\-]{35}$|^eyJ[\w\-]+\.[\w\-]+"
+#: Words in the dictionary, the most frequent ones of all texts; their least length, and how often they occur at least.
+DICTIONARY_WORDS = 5000
 DICTIONARY_LETTERS = 4
+DICTIONARY_COUNT = 3
 #: Bound on the labelled findings that grow the forest.
 TRAINING_FINDINGS = 20_000
 TREES = 30
 DEPTH = 6
 
 FEATURES = ["length", "digits", "uppers", "lowers", "letter_digit_changes", "case_changes", "signs", "covered",
-            "in_path", "named", "assigned", "quoted"]
+            "in_path", "named", "assigned", "quoted", "prose"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -89,10 +93,9 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def frequent_words(docs: DataFrame) -> list[str]:
-    """The most frequent words of the texts that have candidates."""
-    texts = text_rows(docs, "doc_id", "text").where(F.col("text").rlike(CANDIDATE))
-    words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-    counts = words.where(F.char_length("word") >= DICTIONARY_LETTERS).groupBy("word").count()
+    """The most frequent words of all texts."""
+    words = text_rows(docs, "doc_id", "text").select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+    counts = words.where(F.char_length("word") >= DICTIONARY_LETTERS).groupBy("word").count().where(F.col("count") >= DICTIONARY_COUNT)
     return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
 
 
@@ -109,13 +112,16 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "named": before.rlike(rf"{SECRET_NAMES}\W{{0,6}}$|{ASSIGNED}[\"']?$|{_ADDRESS}$"),
         "assigned": before.rlike(rf"[=:]\s*[\"']?$|{ASSIGNED}[\"']?$"), "quoted": before.rlike("[\"']$"),
     }
+    # A sentence goes on after the word that follows a name and a colon, or that word is a common one.
+    columns["prose"] = (before.rlike(r":[ \t]*$") & value.rlike(r"^\p{L}+[,.;:!?]*$")
+                        & (F.col("after").rlike(r"^[ \t]+[\p{L}\p{N}]") | (columns["covered"] == 1)))
     return found.withColumns({name: columns[name].cast("double") for name in FEATURES})
 
 
 def evident_label() -> Column:
     """1 for evident secrets, 0 for evident look-alikes, null for the rest; over ``with_features`` rows."""
-    secret = F.col("value").rlike(KEY_FORMS) | ((F.col("named") == 1) & (F.col("assigned") == 1))
-    harmless = (F.col("digits") == 1) | (F.col("in_path") == 1) | (F.col("covered") > 0.5) | (F.col("letter_digit_changes") < 0.05)
+    secret = F.col("value").rlike(KEY_FORMS) | ((F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("prose") == 0))
+    harmless = (F.col("prose") == 1) | (F.col("digits") == 1) | (F.col("in_path") == 1) | (F.col("covered") > 0.5) | (F.col("letter_digit_changes") < 0.05)
     return F.when(secret, 1.0).when(harmless, 0.0)
 
 
@@ -123,8 +129,8 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
     """One row per secret in ``docs`` (``doc_id``, ``text``): its place, value and surroundings.
 
     ``findings`` are labelled examples: ``value``, ``before``, ``after`` and ``label`` (1 for a
-    secret). Without them the evident candidates of ``docs`` are the examples, and evident secrets
-    are always reported. So are published key forms in any case. Each value counts once as an example,
+    secret). Without them the evident candidates of ``docs`` are the examples. The forest judges all candidates
+    but those in a published key form, which are always reported. Each value counts once as an example,
     and secrets weigh as much as look-alikes, however rare they are.
     """
     dictionary = frequent_words(docs)
@@ -143,8 +149,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="vector", handleInvalid="keep")
     forest = RandomForestClassifier(featuresCol="vector", weightCol="weight", numTrees=TREES, maxDepth=DEPTH, seed=17,
                                     cacheNodeIds=False).fit(vectors.transform(sample))
-    certain = F.col("value").rlike(KEY_FORMS) if findings is not None else F.coalesce(F.col("evident") == 1, F.lit(False))
-    return forest.transform(vectors.transform(rows)).where(certain | (F.col("prediction") == 1)).select(*columns)
+    return forest.transform(vectors.transform(rows)).where(F.col("value").rlike(KEY_FORMS) | (F.col("prediction") == 1)).select(*columns)
 
 
 def redacted(docs: DataFrame, secrets: DataFrame) -> DataFrame:
