@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import data_dir, diff
 
-MODULES = ["stocks", "price_history", "price_moves", "scores", "weather", "stations", "records", "quality"]
+MODULES = ["stocks", "price_history", "price_moves", "comovement", "scores", "weather", "stations", "records", "quality"]
 
 
 def _pairs():
