@@ -33,6 +33,8 @@ SEQUENCE_TOKENS = 2048
 END_MARK = 1
 #: Windows in a block, and bits of a sequence id that number the sequences of one task.
 BLOCK_WINDOWS = 384
+#: Remainders shorter than this part of a window are joined before differencing, whose memory grows with the items.
+_TINY_PART = 16
 _TASK_BITS = 33
 
 
@@ -117,7 +119,32 @@ def even_windows(sizes: np.ndarray, count: int) -> list[list[int]]:
 
 
 def fill_windows(sizes: np.ndarray, capacity: int) -> list[list[tuple[int, int, int]]]:
-    """Windows of pieces (item, start, length), none over ``capacity``; items may be cut."""
+    """Windows of pieces (item, start, length), none over ``capacity``; items may be cut.
+
+    Tiny items stand end to end as one, so the work is bounded by the sum of the sizes, not by their number.
+    """
+    least = max(1, capacity // _TINY_PART)
+    tiny = sizes < least
+    group = np.where(tiny, (np.cumsum(np.where(tiny, sizes, 0)) - 1) // least, len(sizes) + np.arange(len(sizes)))
+    order = np.argsort(group, kind="stable")
+    ends = np.cumsum(sizes[order])
+    first = np.flatnonzero(np.diff(group[order], prepend=-1))
+    begins = (ends - sizes[order])[first]
+
+    def members(joined: int, start: int, length: int) -> Iterator[tuple[int, int, int]]:
+        at, stop = int(begins[joined]) + start, int(begins[joined]) + start + length
+        place = int(np.searchsorted(ends, at, side="right"))
+        while at < stop:
+            item, end = int(order[place]), int(ends[place])
+            yield item, at - end + int(sizes[item]), min(end, stop) - at
+            at, place = end, place + 1
+
+    joined_sizes = np.diff(begins, append=ends[-1:])
+    return [[m for piece in window for m in members(*piece)] for window in _filled(joined_sizes, capacity)]
+
+
+def _filled(sizes: np.ndarray, capacity: int) -> list[list[tuple[int, int, int]]]:
+    """Deal items into even windows and move what lies over a window's capacity to windows with room."""
     windows, moved = [], []
     for own in even_windows(sizes, -(-int(sizes.sum()) // capacity)) if len(sizes) else ():
         pieces, room = [], capacity
@@ -168,12 +195,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
         def packed() -> list[tuple]:
             nonlocal sequence
             pieces = []
-            for window in fill_windows(np.asarray([len(ids) // 4 % capacity for _, ids, _ in rests], np.int64), capacity):
+            for window in fill_windows(np.asarray([len(ids) // 4 for _, ids, _ in rests], np.int64), capacity):
                 offset = 0
                 for item, start, length in window:
-                    doc, ids, skipped = rests[item]
-                    at = skipped + start
-                    pieces.append((doc, at, length, len(ids) // 4, sequence, offset, ids[4 * at:4 * (at + length)]))
+                    doc, ids, total = rests[item]
+                    before = total - len(ids) // 4
+                    pieces.append((doc, before + start, length, total, sequence, offset, ids[4 * start:4 * (start + length)]))
                     offset += length
                 sequence += 1
             rests.clear()
@@ -189,7 +216,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
                         pieces.append((doc, at, capacity, total, sequence, 0, ids[4 * at:4 * (at + capacity)]))
                         sequence += 1
                     if total % capacity:
-                        rests.append((doc, ids, total - total % capacity))
+                        rests.append((doc, ids[-4 * (total % capacity):], total))
                         held += total % capacity
                     if held >= BLOCK_WINDOWS * capacity:
                         pieces += packed()
