@@ -37,6 +37,7 @@ def save_index(folder: str, kind: str, part: int, hashes: np.ndarray, *values: n
 def find(arrays: MappedArrays, kind: str, parts: np.ndarray, hashes: np.ndarray, fields: int) -> np.ndarray:
     """One row for each value with an entry for each hash, 0 for hashes that aren't in their part."""
     found, written = np.zeros((fields, len(hashes)), np.int64), arrays.written.get(kind, frozenset())
+    parts = parts.astype(np.min_scalar_type(parts.max(initial=0)))  # small numbers sort much faster
     order = np.argsort(parts, kind="stable")
     hashes = mix(hashes)
     for own in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1) if len(order) else ():

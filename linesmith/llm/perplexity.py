@@ -36,7 +36,7 @@ START, END = np.uint64(0x5157), np.uint64(0xE2D)
 PART_BYTES = 12 << 20
 _HELD_TOKENS = 1_500_000
 #: Counting passes over the texts. More need less disk for the shuffle and more time.
-PASSES = 5
+PASSES = 4
 #: Figures kept of a word: its count, the different words before it, and of the pairs that it begins the different
 #: words before them, in all and as the number of pairs with one, two and more.
 WORD_FIELDS = 6
@@ -106,8 +106,9 @@ class TripleModel:
     def log_probabilities(self, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: log10 probability after the two tokens before it, that of a smoothed count, and its count."""
         first, middle = contexts(tokens, counts)
-        words, place = np.unique(np.concatenate([tokens, middle]), return_inverse=True)
-        own, ahead = place[:len(tokens)], place[len(tokens):]
+        words, place = np.unique(np.append(tokens, START), return_inverse=True)
+        own, ahead = place[:-1], np.roll(place, 1)[:-1]
+        ahead[np.cumsum(counts) - counts] = place[-1]
         count, before, *after_word = find(self.arrays, "word", range_part(words, self.parts), words, WORD_FIELDS)
         single = np.maximum(before - _taken(self.word_discounts, before), 0) / max(self.pairs, 1) + self.spare / (self.distinct + 1)
         ahead_pair, own_pair = pair_hash(first, middle), pair_hash(middle, tokens)
