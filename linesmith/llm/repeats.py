@@ -1,8 +1,9 @@
 """Removal of strings that another document has already, by prefix-free parsing.
 
-Every 50-byte string is governed by one trigger: the 16 bytes in it whose rolling hash is
+Every 50-byte string is governed by one trigger: the 24 bytes in it whose rolling hash is
 least. Neighbouring strings with the same trigger make a phrase. The trigger is part of the string,
-so equal strings have equal triggers, wherever they stand. That leaves little to compare:
+so equal strings have equal triggers, wherever they stand. That leaves little to compare, also in a large
+corpus, as texts seldom share 24 bytes by chance; of shorter triggers ever more would be shared:
 
 1. Phrases are gathered by their trigger. A trigger that only one document has governs nothing that
    repeats. A phrase that a smaller id has as well repeats as a whole.
@@ -32,16 +33,19 @@ from linesmith.llm.arrays import STORED_PARTS, MappedArrays, array_folder, by_pa
 from linesmith.llm.texts import _BASE, _BYTE_VALUE, TextBytes, mix, powers, slices, text_rows
 
 STRING_BYTES = 50
-TRIGGER_BYTES = 16
+TRIGGER_BYTES = 24
 #: Bits of a trigger's rank that hold its place, so that the first of equal hashes is taken.
 _PLACE_BITS = 28
 _HELD_PHRASES = 3_000_000
+#: Phrases that are looked up at a time, and bytes of the dictionary that a task holds before it passes them on.
+_SOUGHT_PHRASES = 500_000
+_HELD_BYTES = 8 << 20
 #: Parts of the dictionary for each part of the phrase index.
 _DICTIONARY_PARTS = 6
 #: Phrases from which on a trigger is crowded.
 CROWD = 20_000
 #: What is known of a trigger that several documents have.
-_DIFFERENT, _CROWDED, _SPREAD = 1, 2, 4
+_DIFFERENT, _CROWDED, _SPREAD, _SHARED = 1, 2, 4, 8
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _inverses = np.ones(1, np.uint64)
 
@@ -70,7 +74,8 @@ class Phrases:
     """The phrases of some texts in order: the first and last string start, the text's number, an id, and a key.
 
     The id is a hash of the whole phrase. The key comes from the trigger alone, so it is equal
-    for all phrases that can have strings in common; its lower half is empty.
+    for all phrases that can have strings in common. Its upper half picks a part of the index, and its
+    lower half tells triggers apart there.
     """
 
     first: np.ndarray
@@ -108,8 +113,7 @@ def parse(raw: TextBytes) -> Phrases:
     trigger = governing[first]
     content = (sums[last + STRING_BYTES] - sums[first]) * shift[first]
     content = mix(content + (trigger - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + (last - first).astype(np.uint64))
-    keys = mix(triggers[trigger]) & np.uint64(0xFFFFFFFF00000000)
-    return Phrases(first, last, np.searchsorted(raw.offsets, first, side="right") - 1, content, keys)
+    return Phrases(first, last, np.searchsorted(raw.offsets, first, side="right") - 1, content, mix(triggers[trigger]))
 
 
 def _first_of(keys: np.ndarray) -> np.ndarray:
@@ -152,7 +156,7 @@ def first_holders(ids: np.ndarray, docs: np.ndarray, keys: np.ndarray, counts: n
         return ids, docs, keys, np.zeros(0, np.uint8)
     lengths = np.diff(groups, append=len(ids))
     several = np.minimum.reduceat(docs, groups) != np.maximum.reduceat(docs, groups)
-    known = (ids[groups] != ids[groups + lengths - 1]) * _DIFFERENT
+    known = (ids[groups] != ids[groups + lengths - 1]) * _DIFFERENT | _SHARED
     known |= (np.add.reduceat(counts, groups, dtype=np.int64) > crowd) * _CROWDED
     known |= (np.maximum.reduceat(counts, groups) > 1) * _SPREAD
     first = _first_of(ids)
@@ -222,10 +226,15 @@ def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
     return np.repeat(np.maximum.reduceat(gone.view(np.uint8), heads) > 0, np.diff(heads, append=len(data)))
 
 
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of some runs, one run after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def _strings_of(phrases: Phrases, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each string of some phrases starts, and the phrase it is from."""
     counts = phrases.last[some] - phrases.first[some] + 1
-    return np.arange(counts.sum()) + np.repeat(phrases.first[some] - np.cumsum(counts) + counts, counts), np.repeat(some, counts)
+    return _runs(phrases.first[some], counts), np.repeat(some, counts)
 
 
 def remove_repeats(docs: DataFrame, characters: bool = False, crowd: int = CROWD) -> DataFrame:
@@ -258,7 +267,7 @@ def remove_repeats(docs: DataFrame, characters: bool = False, crowd: int = CROWD
             together, counts, apart = dealt(ids, own, keys, max(1, crowd // 100))
             rows = np.concatenate([together, apart])
             return _packed(np.concatenate([range_part(keys[together], parts), parts + range_part(ids[apart], parts)]),
-                           ids=ids[rows], docs=own[rows], keys=(keys[rows] >> np.uint64(32)).astype(np.uint32),
+                           ids=ids[rows], docs=own[rows], keys=keys[rows].astype(np.uint32),
                            counts=np.concatenate([counts, np.ones(len(apart), np.uint32)]))
 
         for piece, _, phrases in parsed(batches):
@@ -275,7 +284,7 @@ def remove_repeats(docs: DataFrame, characters: bool = False, crowd: int = CROWD
             ids, first = least_docs(ids, own)
         else:
             ids, first, keys, known = first_holders(ids, own, unpacked(group, "keys", np.uint32), unpacked(group, "counts", np.uint32), crowd)
-            save_array(arrays.folder, f"trigger-hash-{part}", keys.astype(np.uint64) << np.uint64(32))
+            save_array(arrays.folder, f"trigger-hash-{part}", keys)
             save_array(arrays.folder, f"trigger-known-{part}", known)
         kind, part = ("spread", part - parts) if part >= parts else ("phrase", part)
         for name, values in (("hash", ids), ("doc", first), ("there", np.ones(len(ids), bool))):
@@ -283,40 +292,65 @@ def remove_repeats(docs: DataFrame, characters: bool = False, crowd: int = CROWD
         kinds = [kind] if kind == "spread" else ["phrase", "trigger"]
         return pa.table({"kind": kinds, "part": [part] * len(kinds)})
 
-    def looked_up(phrases: Phrases, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What is known of each phrase's trigger, and the smallest document that has the phrase (its own, if no other is known)."""
-        known, = arrays.look_up("trigger", parts, phrases.keys, phrases.keys, {"known": np.uint8})
-        first = own.copy()
-        for kind, some in (("phrase", slice(None)), ("spread", np.flatnonzero(known & _SPREAD))):
-            ids = phrases.ids[some]
-            there, doc = arrays.look_up(kind, parts, phrases.keys[some] if kind == "phrase" else ids, ids, {"there": bool, "doc": np.int64})
-            first[some] = np.where(there, np.minimum(doc, first[some]), first[some])
-        return known, first
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Texts with their phrases. Of each phrase: its document, what is known of its trigger, the smallest
+        document that has it (its own, if no other is known), and a bit for each string that repeats.
+        """
+        held: list[tuple[pa.RecordBatch, TextBytes, Phrases, np.ndarray]] = []
+
+        def found() -> Iterator[tuple]:
+            ids, keys, own = (np.concatenate(c) for c in zip(*((p.ids, p.keys, docs) for _, _, p, docs in held)))
+            known, = arrays.look_up("trigger", parts, keys, keys.astype(np.uint32), {"known": np.uint8})
+            first, bits = own.copy(), np.zeros(len(ids), np.uint64)
+            for kind, some in (("phrase", np.flatnonzero(known)), ("spread", np.flatnonzero(known & _SPREAD))):
+                there, doc = arrays.look_up(kind, parts, (keys if kind == "phrase" else ids)[some], ids[some], {"there": bool, "doc": np.int64})
+                first[some] = np.where(there, np.minimum(doc, first[some]), first[some])
+            some = np.flatnonzero((known & _DIFFERENT > 0) & (first == own))
+            bits[some], = arrays.look_up("string", inner_parts, keys[some], ids[some], {"bits": np.uint64})
+            cuts = np.cumsum([len(docs) for *_, docs in held])[:-1]
+            yield from ((*h, *own_values) for h, *own_values in zip(held, *(np.split(v, cuts) for v in (known, first, bits))))
+            held.clear()
 
-    def gather_dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, raw, phrases in parsed(batches):
-            own = piece.column("doc_id").to_numpy()[phrases.owner]
-            known, first = looked_up(phrases, own)
+            held.append((piece, raw, phrases, piece.column("doc_id").cast(pa.int64()).fill_null(0).to_numpy()[phrases.owner]))
+            if sum(len(h[3]) for h in held) >= _SOUGHT_PHRASES:
+                yield from found()
+        if held:
+            yield from found()
+
+    def gather_dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        held_strings: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            if held_strings:
+                hashes, least = (np.concatenate(c) for c in zip(*held_strings))
+                ends = _ends(hashes, least)
+                strings = _packed(inner_parts + range_part(hashes[ends], inner_parts), ids=hashes[ends], docs=least[ends])
+                empty = pa.array([b""] * strings.num_rows, pa.binary())
+                yield strings.append_column("lengths", empty).append_column("data", empty)
+            if held:
+                own_parts, ids, docs, lengths, data = (np.concatenate(c) for c in zip(*held))
+                order = np.argsort(own_parts, kind="stable")
+                at = _runs((np.cumsum(lengths) - lengths)[order], lengths[order])
+                texts = [t for _, t in by_part(np.repeat(own_parts[order], lengths[order]), data[at])]
+                yield _packed(own_parts, ids=ids, docs=docs, lengths=lengths).append_column("data", pa.array(texts, pa.binary()))
+            held.clear(), held_strings.clear()
+
+        for _, raw, phrases, own, known, first, _ in looked_up(batches):
             wanted = np.flatnonzero((known & _DIFFERENT > 0) & (first == own))
             wanted = wanted[np.unique(phrases.ids[wanted], return_index=True)[1]]
             crowded = known[wanted] & _CROWDED > 0
             if crowded.any():
                 starts, phrase = _strings_of(phrases, wanted[crowded])
-                hashes, least = string_hashes(raw, starts), own[phrase]
-                ends = _ends(hashes, least)
-                strings = _packed(inner_parts + range_part(hashes[ends], inner_parts), ids=hashes[ends], docs=least[ends])
-                empty = pa.array([b""] * strings.num_rows, pa.binary())
-                yield strings.append_column("lengths", empty).append_column("data", empty)
+                held_strings.append((string_hashes(raw, starts), own[phrase]))
             wanted = wanted[~crowded]
-            own_parts = range_part(phrases.keys[wanted], inner_parts)
-            order = np.argsort(own_parts, kind="stable")
-            wanted, own_parts = wanted[order], own_parts[order]
             lengths = phrases.last[wanted] - phrases.first[wanted] + STRING_BYTES
-            ends = np.cumsum(lengths)
-            at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(phrases.first[wanted] - ends + lengths, lengths)
-            rows = _packed(own_parts, ids=phrases.ids[wanted], docs=own[wanted], lengths=lengths)
-            texts = [t for _, t in by_part(np.repeat(own_parts, lengths), raw.data[at])]
-            yield rows.append_column("data", pa.array(texts, pa.binary()))
+            held.append((range_part(phrases.keys[wanted], inner_parts), phrases.ids[wanted], own[wanted], lengths,
+                         raw.data[_runs(phrases.first[wanted], lengths)]))
+            if sum(len(h[4]) for h in held) + 16 * sum(len(h[0]) for h in held_strings) >= _HELD_BYTES:
+                yield from passed_on()
+        yield from passed_on()
 
     def store_dictionary(group: pa.Table) -> pa.Table:
         part = group["part"][0].as_py()
@@ -333,12 +367,8 @@ def remove_repeats(docs: DataFrame, characters: bool = False, crowd: int = CROWD
         return pa.table({"kind": ["string"], "part": [part]})
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, raw, phrases in parsed(batches):
-            numbers = piece.column("doc_id").cast(pa.int64())
-            known = np.asarray(numbers.is_valid())[phrases.owner]
-            own = numbers.fill_null(0).to_numpy()[phrases.owner]
-            triggers, first = looked_up(phrases, own)
-            bits, = arrays.look_up("string", inner_parts, phrases.keys, phrases.ids, {"bits": np.uint64})
+        for piece, raw, phrases, own, triggers, first, bits in looked_up(batches):
+            known = np.asarray(piece.column("doc_id").is_valid())[phrases.owner]
             earlier = known & (first < own)
             partly = np.flatnonzero(known & ~earlier & (bits > 0))
             crowded = np.flatnonzero(known & ~earlier & (triggers & _CROWDED > 0))
