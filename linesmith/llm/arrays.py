@@ -40,6 +40,12 @@ def save_array(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(partial, os.path.join(folder, f"{name}.npy"))
 
 
+def order_within(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The order by group and, within each, by value; much faster than ``np.lexsort`` on 64-bit values."""
+    order = np.argsort(values)
+    return order[np.argsort(groups[order], kind="stable")]
+
+
 class MappedArrays:
     """Arrays of one folder, each mapped when first asked for.
 
@@ -68,7 +74,7 @@ class MappedArrays:
     def look_up(self, kind: str, parts: int, where: np.ndarray, hashes: np.ndarray, fields: dict[str, type]) -> list[np.ndarray]:
         """Values kept beside the sorted hashes, 0 for hashes that aren't there; ``where`` decides the part."""
         own_parts, written = range_part(where, parts), self.written.get(kind, frozenset())
-        order = np.lexsort((hashes, own_parts))
+        order = order_within(own_parts.astype(np.min_scalar_type(parts)), hashes)
         found = [np.zeros(len(hashes), dtype) for dtype in fields.values()]
         for own in np.split(order, np.flatnonzero(np.diff(own_parts[order])) + 1) if len(order) else ():
             part = int(own_parts[own[0]])

@@ -67,7 +67,8 @@ class TokenizerIds:
             from tiktoken import Encoding
 
             own = Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=byte_level_ranks(ids), special_tokens={})
-            self.text_ids = lambda text: own.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+            # the other methods of Encoding look for special tokens at every character
+            self.text_ids = lambda text: array("I", own.encode_ordinary(text)).tobytes()
         else:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             from tokenizers import Tokenizer

@@ -29,7 +29,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from linesmith.llm.arrays import STORED_PARTS, MappedArrays, array_folder, by_part, range_part, save_array, text_parts, unpacked
+from linesmith.llm.arrays import (STORED_PARTS, MappedArrays, array_folder, by_part, order_within, range_part, save_array, text_parts,
+                                  unpacked)
 from linesmith.llm.texts import _BASE, _BYTE_VALUE, TextBytes, mix, powers, slices, text_rows
 
 STRING_BYTES = 50
@@ -123,7 +124,7 @@ def _first_of(keys: np.ndarray) -> np.ndarray:
 
 def _ends(values: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Where each value stands with its smallest and with its largest document."""
-    order = np.lexsort((docs, values))
+    order = order_within(values, docs)
     first = _first_of(values[order])
     return order[np.unique(np.concatenate([first, np.append(first[1:], len(order)) - 1]))] if len(order) else order
 
@@ -149,7 +150,7 @@ def dealt(ids: np.ndarray, docs: np.ndarray, keys: np.ndarray, crowd: int) -> tu
 def first_holders(ids: np.ndarray, docs: np.ndarray, keys: np.ndarray, counts: np.ndarray,
                   crowd: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Phrases whose trigger several documents have, with the smallest document; these triggers, and what is known of them."""
-    order = np.lexsort((ids, keys))
+    order = order_within(keys, ids)
     ids, docs, keys, counts = ids[order], docs[order], keys[order], counts[order]
     groups = _first_of(keys)
     if not len(groups):
@@ -211,11 +212,16 @@ def repeated_starts(ids: np.ndarray, docs: np.ndarray, lengths: np.ndarray, data
 
 
 def _packed(parts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each part, in which every column holds its values of that part."""
+    """One row for each part, in which every column holds its values of that part; they are copied only once."""
     order = np.argsort(parts, kind="stable")
-    rows = list(zip(*by_part(parts[order], *(c[order] for c in columns.values())))) or [[]] * (len(columns) + 1)
-    return pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int32()), *(pa.array(r, pa.binary()) for r in rows[1:])],
-                                      ["part", *columns])
+    first = _first_of(parts[order])
+    ends = np.append(first, len(order))
+
+    def binary(values: np.ndarray) -> pa.Array:
+        offsets = (ends * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(values[order])])
+
+    return pa.RecordBatch.from_arrays([pa.array(parts[order[first]], pa.int32()), *map(binary, columns.values())], ["part", *columns])
 
 
 def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:

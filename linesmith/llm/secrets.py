@@ -52,6 +52,11 @@ CANDIDATE = "|".join([
     rf"(?<!{_KEY})eyJ[A-Za-z0-9_\-]++(?:\.[A-Za-z0-9_\-]++){{1,4}}+",
     # a run that ends as the name of an assigned value leaves the value to be found
     rf"(?<!{_KEY})(?=[A-Za-z+/_\-]*+[0-9])(?={_KEY}{{16}})(?!{_KEY}*{ASSIGNED}[^\s=]){_KEY}++={{0,2}}"])
+#: What every candidate has and few plain texts do: a digit in a run of 16 key characters, a sign after a secret's name, or
+#: the start of an address, a token or a private key. Only signs and digits are looked at closely, so it is found much faster.
+_IN_RUN = "|".join(rf"(?<={_KEY}{{{n}}})(?={_KEY}{{{16 - n}}})" for n in range(1, 17))
+TRACE = (rf"(?=[0-9=:J\-])(?:[0-9](?:{_IN_RUN})|[=:](?<={SECRET_NAMES}[\"')\]]{{0,3}}[ \t]{{0,8}}[=:]|[ \t]{{9}}[=:])"
+         rf"|{_ADDRESS}|J(?<=eyJ)|-----BEGIN )")
 CONTEXT_CHARS = 40
 #: Least length of a secret that is replaced in the rest of its document too.
 REPEATED_CHARS = 10
@@ -70,6 +75,11 @@ FEATURES = ["length", "digits", "uppers", "lowers", "letter_digit_changes", "cas
             "in_path", "named", "assigned", "quoted", "prose"]
 
 
+def has_candidate(text: Column) -> Column:
+    """Whether a text has a value that could be a secret; false for null."""
+    return F.coalesce(F.when(text.rlike(TRACE), text.rlike(CANDIDATE)), F.lit(False))
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """Every value that could be a secret, with its first character's place and the text on both sides.
 
@@ -77,7 +87,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     """
     found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     gaps = F.split("text", CANDIDATE, -1)
-    rows = (text_rows(docs, "doc_id", "text").where(F.col("text").rlike(CANDIDATE))
+    rows = (text_rows(docs, "doc_id", "text").where(has_candidate(F.col("text")))
             .select("doc_id", found.alias("found"), gaps.alias("gaps")))
     ahead = lambda i: F.aggregate(F.slice("gaps", 1, i + 1), F.lit(0), lambda n, g: n + F.char_length(g)) \
         + F.aggregate(F.slice("found", 1, i), F.lit(0), lambda n, g: n + F.char_length(g))
@@ -93,9 +103,14 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def frequent_words(docs: DataFrame) -> list[str]:
-    """The most frequent words of all texts."""
-    words = text_rows(docs, "doc_id", "text").select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-    counts = words.where(F.char_length("word") >= DICTIONARY_LETTERS).groupBy("word").count().where(F.col("count") >= DICTIONARY_COUNT)
+    """The most frequent words of all texts.
+
+    What stands between spaces is counted first, so that only the different ones are cut into words.
+    """
+    pieces = text_rows(docs, "doc_id", "text").select(F.explode(F.split(F.lower("text"), " ")).alias("piece"))
+    pieces = pieces.where(F.octet_length("piece") >= DICTIONARY_LETTERS).groupBy("piece").count()
+    words = pieces.select(F.explode(F.split("piece", r"[^\p{L}]+")).alias("word"), "count").where(F.char_length("word") >= DICTIONARY_LETTERS)
+    counts = words.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= DICTIONARY_COUNT)
     return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
 
 
@@ -166,10 +181,10 @@ def redacted(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     text = F.reduce(F.filter(longest_first, lambda v: v["length"] >= REPEATED_CHARS), placed,
                     lambda text, v: F.replace(text, v["value"], F.lit(REPLACEMENT)))
     # Only texts with a candidate can have a secret, so no others are shuffled.
-    has_candidate = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    joined = docs.where(has_candidate).join(values, docs["doc_id"].eqNullSafe(F.col("_owner")), "left")
+    possible = has_candidate(F.col("text"))
+    joined = docs.where(possible).join(values, docs["doc_id"].eqNullSafe(F.col("_owner")), "left")
     replaced = joined.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(text)).select(*docs.columns)
-    return replaced.union(docs.where(~has_candidate))
+    return replaced.union(docs.where(~possible))
 
 
 def document_secrets(spark, base_dir: str) -> DataFrame:
