op4_language: count letter runs without sorting them by text

Symptom: Identifying languages took 368 CPU seconds per GB of documents, nearly all in Python (340).
Evidence: Two fifths of that time went into putting a batch's letter runs in order of their text, and much of the rest into a dozen array calls per text to compare one profile with the languages.
Fix: Runs stay in the order of the text, so each text's runs are one slice; the profiles of a batch are compared with the languages together. Learning extracts the runs of one language at a time instead of picking them out of all runs. Tests compare the result with plain dictionaries, also for null, empty and repeated rows.
Effect: at 0.6 GB of input CPU 503 -> 356 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3615 -> 2583 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 234 -> 202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -44,32 +44,31 @@ def _letters() -> np.ndarray:
 
 
 def character_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all runs of one to three letters and word gaps, and how many each text has.
+    """Codes of all runs of one to three letters and word gaps, and how many columns each text has.
 
-    All that is not a letter is a gap; neighbouring gaps count as one. The codes
-    of one text stand together.
+    All that is not a letter is a gap; neighbouring gaps count as one. A column has the
+    runs that begin at one place, and 0 where there is none.
     """
     codes = _letters()[np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)]
     kept = codes != 0
     kept[1:] |= codes[:-1] != 0
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) + 1 for t in texts])[kept]
+    widths = np.diff(np.searchsorted(np.flatnonzero(kept), np.cumsum([len(t) + 1 for t in texts])), prepend=0)
     one = codes[kept].astype(np.int64)
-    two = one[:-1] | one[1:] << _CHAR_BITS
-    three = two[:-1] | one[2:] << 2 * _CHAR_BITS
-    joined, whose = [one[one != 0]], [owner[one != 0]]
-    for runs, width in ((two, 2), (three, 3)):
-        inside = owner[:len(runs)] == owner[width - 1:]
-        joined.append(runs[inside])
-        whose.append(owner[:len(runs)][inside])
-    joined, whose = np.concatenate(joined), np.concatenate(whose)
-    return joined[np.argsort(whose, kind="stable")], np.bincount(whose, minlength=len(texts))
+    runs = np.zeros((3, len(one)), np.int64)
+    runs[0] = one
+    runs[1, :-1] = one[:-1] | one[1:] << _CHAR_BITS
+    runs[2, :-2] = runs[1, :-2] | one[2:] << 2 * _CHAR_BITS
+    last = np.cumsum(widths)[widths > 0] - 1  # the gap that ends each text with a letter
+    runs[1:, last] = runs[2, last - 1] = 0
+    return runs, widths
 
 
 def counted(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values in order, and how often each occurs."""
-    runs = np.sort(runs)
-    first = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]])) if len(runs) else np.zeros(0, np.int64)
-    return runs[first], np.diff(first, append=len(runs))
+    """Distinct values above 0 in order, and how often each occurs."""
+    runs = np.sort(runs, axis=None)
+    runs = runs[np.searchsorted(runs, 1):]
+    bounds = np.flatnonzero(np.concatenate([[len(runs) > 0], runs[1:] != runs[:-1], [True]]))
+    return runs[bounds[:-1]], bounds[1:] - bounds[:-1]
 
 
 def profile(runs: np.ndarray) -> np.ndarray:
@@ -87,21 +86,27 @@ class Profiles:
     def __init__(self, ranked: dict[str, list[int]]):
         self.names = sorted(ranked)
         self.runs = np.unique(np.concatenate([np.zeros(0, np.int64), *(ranked[n] for n in self.names)]).astype(np.int64))
-        self.places = np.full((len(self.runs) + 1, len(self.names)), -1, np.int64)
-        for column, name in enumerate(self.names):
-            self.places[np.searchsorted(self.runs, ranked[name]), column] = np.arange(len(ranked[name]))
-
-    def nearest(self, runs: np.ndarray) -> tuple[str, float]:
-        """The language of a text with these runs, and 1 for equal profiles down to 0 for disjoint ones."""
-        if not len(runs) or not self.names:
-            return UNKNOWN, 0.0
-        own = profile(runs)
-        at = np.searchsorted(self.runs, own)
-        at[(at == len(self.runs)) | (self.runs[np.minimum(at, len(self.runs) - 1)] != own)] = len(self.runs)
-        places = self.places[at]
-        apart = np.where(places < 0, PROFILE_LENGTH, np.abs(places - np.arange(len(own))[:, None])).sum(0)
-        best = int(np.argmin(apart))
-        return self.names[best], float(1 - apart[best] / (PROFILE_LENGTH * len(own)))
+        self.places = np.full((len(self.names), len(self.runs) + 1), -1, np.int64)
+        for places, name in zip(self.places, self.names):
+            places[np.searchsorted(self.runs, ranked[name])] = np.arange(len(ranked[name]))
+
+    def nearest(self, own: list[np.ndarray]) -> tuple[list[str], np.ndarray]:
+        """The language of each text with these profiles, and 1 for equal profiles down to 0 for disjoint ones."""
+        lengths = np.array([len(runs) for runs in own], np.int64)
+        names, scores, some = np.full(len(own), UNKNOWN, object), np.zeros(len(own)), np.flatnonzero(lengths)
+        if not len(some) or not self.names:
+            return names.tolist(), scores
+        runs, starts = np.concatenate(own), (np.cumsum(lengths) - lengths)[some]
+        rank = np.arange(len(runs)) - np.repeat(starts, lengths[some])
+        at = np.searchsorted(self.runs, runs)
+        at[self.runs[np.minimum(at, len(self.runs) - 1)] != runs] = len(self.runs)
+        apart = np.empty((len(self.names), len(some)), np.int64)
+        for total, ranked in zip(apart, self.places):
+            places = ranked[at]
+            total[:] = np.add.reduceat(np.where(places < 0, PROFILE_LENGTH, np.abs(places - rank)), starts)
+        names[some] = np.array(self.names, object)[apart.argmin(0)]
+        scores[some] = 1 - apart.min(0) / (PROFILE_LENGTH * lengths[some])
+        return names.tolist(), scores
 
 
 def learn_profiles(labelled: DataFrame) -> Profiles:
@@ -117,10 +122,9 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
         for batch in batches:
             for part in slices(batch, "text"):
                 names, number = np.unique(part.column("lang").to_pylist(), return_inverse=True)
-                runs, counts = character_runs(part.column("text").to_pylist())
-                owner = np.repeat(number, counts)
+                texts = part.column("text")
                 for which, language in enumerate(names.tolist()):
-                    held[language].append(counted(runs[owner == which]))
+                    held[language].append(counted(character_runs(texts.filter(pa.array(number == which)).to_pylist())[0]))
                     if sum(len(v) for v, _ in held[language]) > _HELD_RUNS:
                         held[language] = [total(held[language])]
         for language, parts in held.items():
@@ -146,12 +150,11 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                runs, counts = character_runs([t or "" for t in part.column("text").to_pylist()])
-                ends = np.cumsum(counts)
-                found = [profiles.nearest(runs[end - n:end]) for end, n in zip(ends, counts)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([n for n, _ in found], pa.string()),
-                     pa.array([s for _, s in found], pa.float64())], ["doc_id", "lang_pred", "score"])
+                runs, widths = character_runs([t or "" for t in part.column("text").to_pylist()])
+                ends = np.cumsum(widths)
+                names, scores = profiles.nearest([profile(runs[:, end - n:end]) for end, n in zip(ends, widths)])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)],
+                                                 ["doc_id", "lang_pred", "score"])
 
     return docs.mapInArrow(predict, schema)
 
